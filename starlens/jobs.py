@@ -12,9 +12,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import awards, checks, lines
+from starlens.plans import awards, checks, lines, loading
+from starlens.session import work_dir
 from starlens.sources.award_lines import read_landed_lines
-from starlens.sources.star_tables import read_star_files, register_star_views
+from starlens.sources.star_tables import StarStore, read_star_files, register_star_views
 
 AWARD_LINES = "award_rows.parquet"
 
@@ -293,3 +294,34 @@ def late_lines(spark, data_dir):
 
 def approx_top_titles(spark, data_dir):
     return lines.approx_top_titles(award_lines(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- loads
+#
+# Jobs that write take a fresh folder beside the session's checkpoints; the
+# delivered star stays read-only and serves as the base of incremental loads.
+
+def build_star(spark, data_dir, out_dir: str | None = None):
+    """First load of the delivered lines into a new star; returns the written awards read back."""
+    out_dir = out_dir or work_dir(spark, "star")
+    store = StarStore(spark, out_dir)
+    result = loading.build_star(award_lines(spark, data_dir), store,
+                                quarantine_path=os.path.join(out_dir, "_quarantine"))
+    return result.awards
+
+
+def append_batch_to_star(spark, data_dir, out_dir: str | None = None):
+    """Append the delivered lines to the stored star; returns the added awards."""
+    store = StarStore(spark, out_dir or work_dir(spark, "append"), base=stored_star(spark, data_dir))
+    return loading.append_batch(award_lines(spark, data_dir), store).awards
+
+
+def load_batch_strict(spark, data_dir, out_dir: str | None = None):
+    """All-or-nothing load of the delivered lines; returns every (src_row, rule) broken."""
+    store = StarStore(spark, out_dir or work_dir(spark, "strict"), base=stored_star(spark, data_dir))
+    violations, _ = loading.load_batch_strict(award_lines(spark, data_dir), store)
+    return violations
+
+
+def batch_overlap_with_star(spark, data_dir):
+    return loading.batch_overlap(award_lines(spark, data_dir), stored_star(spark, data_dir))

@@ -273,3 +273,84 @@ def star_constraint_violations(star: Star) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _row_rules(table: str) -> list[tuple[str, F.Column]]:
+    """(rule, broken) conditions that each row of ``table`` can be judged on alone."""
+    id_col = "award_id" if table == "award" else DIMENSION_KEYS[table][0]
+    rules = [("null_id", F.col(id_col).isNull())]
+    if table in DIMENSION_KEYS:
+        rules.append(("null_natural_key", F.col(DIMENSION_KEYS[table][1]).isNull()))
+    if table in STAR_REQUIRED:
+        rules.append(("null_required", _any_null_of(STAR_REQUIRED[table])))
+    if table == "edition":
+        rules.append(("year_before_1927", F.coalesce(F.col("year") < EARLIEST_YEAR, F.lit(False))))
+    if table in STAR_LENGTH_LIMITS:
+        cond = F.lit(False)
+        for c, n in STAR_LENGTH_LIMITS[table].items():
+            cond = cond | F.coalesce(trimmed_length(c) > n, F.lit(False))
+        rules.append(("too_long", cond))
+    return rules
+
+
+def row_rule_violations(df: DataFrame, table: str) -> DataFrame:
+    """(table_name, rule, row_id) for the per-row rules, all judged in one pass over the table."""
+    id_col = "award_id" if table == "award" else DIMENSION_KEYS[table][0]
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in _row_rules(table)]))
+    return df.select(F.lit(table).alias("table_name"), F.explode(broken).alias("rule"),
+                     F.col(id_col).cast("long").alias("row_id"))
+
+
+def new_row_violations(stored: Star, new: Star) -> DataFrame:
+    """(table_name, rule, row_id) for rules that rows about to be appended would break.
+
+    Row rules run on the new rows only, in one pass per table. Uniqueness is
+    checked among the new rows and against the stored ones through semi-joins
+    on the new keys, and award ids must resolve in the stored or the new
+    dimension. The stored rows themselves are not re-verified, so the cost
+    follows the batch size.
+    """
+    parts: list[DataFrame] = [row_rule_violations(new[t], t) for t in STAR_TABLES]
+
+    def emit(df: DataFrame, table: str, rule: str, id_col: str) -> None:
+        parts.append(df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+                               F.col(id_col).cast("long").alias("row_id")))
+
+    def collisions(table: str, keys: list[str]) -> DataFrame:
+        fresh = new[table]
+        within = duplicated_keys(fresh, keys, include_nulls=False).select(*keys)
+        against = stored[table].select(*keys).where(~_any_null_of(keys))
+        hits = within.unionByName(fresh.select(*keys).join(against, keys, "left_semi"))
+        return fresh.join(hits, keys, "left_semi")
+
+    for t in STAR_TABLES:
+        id_col = "award_id" if t == "award" else DIMENSION_KEYS[t][0]
+        emit(collisions(t, [id_col]), t, "duplicate_id", id_col)
+        if t in DIMENSION_KEYS:
+            emit(collisions(t, [DIMENSION_KEYS[t][1]]), t, "duplicate_natural_key", id_col)
+    emit(collisions("award", ["winner_id", "category_id", "edition_id"]), "award", "duplicate_award_key",
+         "award_id")
+
+    missing = F.lit(False)
+    flagged = new["award"].select("award_id", "winner_id", "film_id", "category_id", "edition_id")
+    for _, fk, dim in FOREIGN_KEYS:
+        key = DIMENSION_KEYS[dim][0]
+        known = stored[dim].select(key).unionByName(new[dim].select(key))
+        parents = known.select(F.col(key).alias(f"_p_{fk}")).where(F.col(f"_p_{fk}").isNotNull())
+        hit = flagged.select(fk).distinct().join(parents, flagged[fk] == parents[f"_p_{fk}"], "left_semi") \
+            .select(F.col(fk).alias(f"_p_{fk}"))
+        flagged = flagged.join(hit, flagged[fk] == hit[f"_p_{fk}"], "left")
+        missing = missing | F.col(f"_p_{fk}").isNull()
+    emit(flagged.where(missing), "award", "missing_parent", "award_id")
+
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _any_null_of(cols) -> F.Column:
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNull()
+    return cond

@@ -1,11 +1,9 @@
 """Reading and writing the five star tables.
 
-The star is a mapping from table name to DataFrame. On storage each table is
-a Parquet directory partitioned by ``load_id``: the first load writes
-``load_id=0`` and each later append writes the next number. Reading a table
-reads all of its loads. An append rewrites only its own ``load_id``
-partition (dynamic partition overwrite), so rerunning an interrupted append
-replaces what it had half written instead of adding it twice.
+The star is a mapping from table name to DataFrame. A delivered star is one
+Parquet file or folder per table. A star that this library writes is a
+:class:`StarStore`: each table partitioned by ``load_id``, plus a commit log
+that makes a load visible only once all of its tables are written.
 """
 
 from __future__ import annotations
@@ -56,51 +54,89 @@ def read_star_files(spark: SparkSession, directory: str, suffix: str = ".parquet
     return {t: spark.read.parquet(os.path.join(directory, t + suffix)) for t in STAR_TABLES}
 
 
-def read_star(spark: SparkSession, directory: str) -> dict[str, DataFrame]:
-    """A star written by :func:`write_star_load`: every load of each table, without the load column."""
-    return {t: spark.read.schema(STAR_SCHEMAS[t]).parquet(os.path.join(directory, t))
-            for t in STAR_TABLES}
+class StarStore:
+    """A star on storage: an optional read-only base star plus numbered loads.
 
-
-def read_star_before(spark: SparkSession, directory: str, load_id: int) -> dict[str, DataFrame]:
-    """The stored star as it stood before load ``load_id``: its own partial writes are ignored."""
-    out = {}
-    for t in STAR_TABLES:
-        path = os.path.join(directory, t)
-        if _has_data(spark, path):
-            df = spark.read.parquet(path).where(F.col(LOAD_COLUMN) < load_id)
-            out[t] = df.select(*[F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[t]])
-        else:
-            out[t] = spark.createDataFrame([], STAR_SCHEMAS[t])
-    return out
-
-
-def stored_load_ids(spark: SparkSession, directory: str, table: str = "award") -> list[int]:
-    """Load numbers present in a stored table, read from its partition folders."""
-    path = os.path.join(directory, table)
-    if not _has_data(spark, path):
-        return []
-    return sorted(int(r[0]) for r in spark.read.parquet(path).select(LOAD_COLUMN).distinct().collect())
-
-
-def write_star_load(star: dict[str, DataFrame], directory: str, load_id: int, tables=None) -> None:
-    """Write one load of the given tables, dimensions before the fact.
-
-    Only the ``load_id`` partition is replaced, so a rerun of the same load is idempotent.
+    Each table lives in ``<directory>/<table>``, partitioned by ``load_id``.
+    A load is visible only after its number is recorded in the commit log
+    (``<directory>/_commits``), which is written after all of its tables. A
+    load that stopped half way is therefore invisible, and rerunning it
+    rewrites exactly its own partitions (dynamic partition overwrite), so no
+    row is added twice. ``base`` is a delivered star that is read but never
+    written, such as the output of an earlier system.
     """
-    order = [t for t in DIMENSIONS + ("award",) if tables is None or t in tables]
-    for t in order:
-        df = star[t].select(*[F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[t]])
-        (df.withColumn(LOAD_COLUMN, F.lit(load_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_COLUMN).parquet(os.path.join(directory, t)))
-
-
-def reset_star(spark: SparkSession, directory: str) -> None:
-    """Replace every table with an empty one (drop and recreate)."""
-    for t in STAR_TABLES:
-        spark.createDataFrame([], STAR_SCHEMAS[t]).withColumn(LOAD_COLUMN, F.lit(0)) \
-            .write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(os.path.join(directory, t))
+
+    def __init__(self, spark: SparkSession, directory: str, base: dict[str, DataFrame] | None = None):
+        self.spark = spark
+        self.directory = directory
+        self.base = base
+
+    def _path(self, name: str) -> str:
+        return os.path.join(self.directory, name)
+
+    def committed_loads(self) -> list[int]:
+        path = self._path("_commits")
+        if not _has_data(self.spark, path):
+            return []
+        return sorted(int(r[0]) for r in self.spark.read.parquet(path).select(LOAD_COLUMN).collect())
+
+    def next_load(self) -> int:
+        done = self.committed_loads()
+        return (max(done) + 1) if done else (1 if self.base is not None else 0)
+
+    def read(self, before: int | None = None, with_lineage: bool = False) -> dict[str, DataFrame]:
+        """Base rows plus committed loads (only loads numbered below ``before`` if given)."""
+        loads = [n for n in self.committed_loads() if before is None or n < before]
+        out = {}
+        for t in STAR_TABLES:
+            cols = [F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[t]]
+            if with_lineage and t == "award":
+                cols.append(F.col("src_row").cast("long"))
+            parts = []
+            if self.base is not None:
+                b = self.base[t]
+                if with_lineage and t == "award" and "src_row" not in b.columns:
+                    b = b.withColumn("src_row", F.lit(None).cast("long"))
+                parts.append(b.select(*cols))
+            path = self._path(t)
+            if loads and _has_data(self.spark, path):
+                stored_schema = T.StructType(STAR_SCHEMAS[t].fields
+                                             + ([T.StructField("src_row", T.LongType())] if t == "award" else [])
+                                             + [T.StructField(LOAD_COLUMN, T.IntegerType())])
+                stored = self.spark.read.schema(stored_schema).parquet(path)
+                parts.append(stored.where(F.col(LOAD_COLUMN).isin(loads)).select(*cols))
+            if not parts:
+                schema = STAR_SCHEMAS[t]
+                if with_lineage and t == "award":
+                    schema = T.StructType(schema.fields + [T.StructField("src_row", T.LongType())])
+                parts.append(self.spark.createDataFrame([], schema))
+            df = parts[0]
+            for p in parts[1:]:
+                df = df.unionByName(p)
+            out[t] = df
+        return out
+
+    def write_load(self, load_id: int, tables: dict[str, DataFrame], replace_all: bool = False) -> None:
+        """Write one load, dimensions before the fact, then record it in the commit log.
+
+        With ``replace_all`` every table is dropped and recreated holding only this load.
+        """
+        for t in DIMENSIONS + ("award",):
+            if t not in tables:
+                continue
+            cols = [F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[t]]
+            if t == "award" and "src_row" in tables[t].columns:
+                cols.append(F.col("src_row").cast("long"))
+            df = tables[t].select(*cols).withColumn(LOAD_COLUMN, F.lit(load_id))
+            w = df.write.mode("overwrite").partitionBy(LOAD_COLUMN)
+            if not replace_all:
+                w = w.option("partitionOverwriteMode", "dynamic")
+            w.parquet(self._path(t))
+        log = self.spark.createDataFrame([(load_id,)], f"{LOAD_COLUMN} int")
+        if replace_all:
+            log.write.mode("overwrite").parquet(self._path("_commits"))
+        elif load_id not in self.committed_loads():
+            log.write.mode("append").parquet(self._path("_commits"))
 
 
 def register_star_views(star: dict[str, DataFrame]) -> None:
