@@ -8,8 +8,6 @@ Unicode normalisation, which Spark SQL has no built-in for.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -145,13 +143,21 @@ def mapped_value(c: str | Column, mapping: dict[str, str], default: str) -> Colu
     return F.coalesce(F.try_element_at(F.create_map(*pairs), col_(c)), F.lit(default))
 
 
-def _normal_form(text: str | None) -> str | None:
-    if text is None:
-        return None
-    return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
+def name_normal_form(names: str | Column) -> Column:
+    """NFKC form, case-folded, trimmed, with inner white-space runs collapsed to one space.
+
+    An Arrow-batched pandas UDF. Its body is defined here, inside the call,
+    so it is shipped to the Python workers by value and needs nothing but the
+    standard library there.
+    """
+    def normal_forms(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(text):
+            if text is None:
+                return None
+            return " ".join(ud.normalize("NFKC", text).casefold().split())
 
+        return values.map(one)
 
-@F.pandas_udf(T.StringType())
-def name_normal_form(names: pd.Series) -> pd.Series:
-    """NFKC form, case-folded, trimmed, with inner white-space runs collapsed to one space."""
-    return names.map(_normal_form)
+    return F.pandas_udf(normal_forms, T.StringType())(col_(names))

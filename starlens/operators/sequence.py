@@ -16,7 +16,8 @@ Steps:
 2. Number rows and take the previous row within (partition, group): these
    windows are bounded by the partition size.
 3. Summarise each non-empty partition by its first and last group, the count
-   of its last group's rows and its last row. That table has one row per
+   of its last group's rows and its last row, by aggregations over the
+   pinned rows that leave one row per task. That table has one row per
    partition, so its size is bounded by the partition count, not the data,
    and it is broadcast.
 4. The first group of a partition continues the last group of the previous
@@ -73,13 +74,19 @@ def scan_groups(df: DataFrame, group: Sequence[str], order: Sequence[str | Colum
     local = (ranged.withColumn(_RN, F.row_number().over(w))
              .withColumn(_PREV, F.lag(carry).over(w) if previous else F.lit(None)))
 
-    # One row per non-empty partition: bounded by the partition count.
-    edges = local.groupBy(_PART).agg(
+    # One row per non-empty partition, bounded by the partition count. Each
+    # pinned partition holds a single partition number, so these aggregations
+    # reduce to one row per task before their (tiny) shuffle.
+    ends = ranged.groupBy(_PART).agg(
         F.min_by(gkey, F.col(_POS)).alias("first_key"),
         F.max_by(gkey, F.col(_POS)).alias("last_key"),
-        F.max_by(F.col(_RN), F.col(_POS)).alias("last_count"),
-        F.max_by(carry, F.col(_POS)).alias("last_row"),
+        (F.max_by(carry, F.col(_POS)) if previous else F.lit(None)).alias("last_row"),
     )
+    last_keys = ends.select(F.col(_PART).alias("_lk_part"), F.col("last_key").alias("_lk_key"))
+    last_counts = (ranged.join(F.broadcast(last_keys), ranged[_PART] == last_keys["_lk_part"])
+                   .where(gkey.eqNullSafe(F.col("_lk_key")))
+                   .groupBy(F.col("_lk_part")).agg(F.count("*").alias("last_count")))
+    edges = ends.join(last_counts, ends[_PART] == last_counts["_lk_part"]).drop("_lk_part")
     by_part = Window.orderBy(_PART)
     run = Window.partitionBy("last_key").orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0)
     edges = (edges

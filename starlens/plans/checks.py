@@ -203,6 +203,41 @@ UNION ALL SELECT 'irregular_editions', count(*)::BIGINT FROM (""" + IRREGULAR_ED
 """
 
 
+def _violations_sql() -> str:
+    ids = {"edition": "edition_id", "category": "category_id", "film": "film_id", "winner": "winner_id",
+           "award": "award_id"}
+    natural = {"edition": "year", "category": "category", "film": "title", "winner": "name"}
+    parts = []
+    for t, i in ids.items():
+        parts.append(f"SELECT '{t}' AS table_name, 'null_id' AS rule, {i} AS row_id FROM {t} WHERE {i} IS NULL")
+        parts.append(f"SELECT '{t}', 'duplicate_id', {i} FROM {t} WHERE {i} IN "
+                     f"(SELECT {i} FROM {t} WHERE {i} IS NOT NULL GROUP BY {i} HAVING count(*) > 1)")
+        if t in natural:
+            k = natural[t]
+            parts.append(f"SELECT '{t}', 'null_natural_key', {i} FROM {t} WHERE {k} IS NULL")
+            parts.append(f"SELECT '{t}', 'duplicate_natural_key', {i} FROM {t} WHERE {k} IN "
+                         f"(SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY {k} HAVING count(*) > 1)")
+        if t in STAR_REQUIRED:
+            cond = " OR ".join(f"{c} IS NULL" for c in STAR_REQUIRED[t])
+            parts.append(f"SELECT '{t}', 'null_required', {i} FROM {t} WHERE {cond}")
+        if t in STAR_LENGTH_LIMITS:
+            cond = " OR ".join(f"coalesce(length(rtrim({c})) > {n}, false)"
+                               for c, n in STAR_LENGTH_LIMITS[t].items())
+            parts.append(f"SELECT '{t}', 'too_long', {i} FROM {t} WHERE {cond}")
+    parts.append("SELECT 'edition', 'year_before_1927', edition_id FROM edition WHERE year < 1927")
+    parts.append("SELECT 'award', 'duplicate_award_key', a.award_id FROM award a JOIN "
+                 "(SELECT winner_id, category_id, edition_id FROM award GROUP BY ALL HAVING count(*) > 1) d "
+                 "ON a.winner_id IS NOT DISTINCT FROM d.winner_id AND a.category_id IS NOT DISTINCT FROM "
+                 "d.category_id AND a.edition_id IS NOT DISTINCT FROM d.edition_id")
+    missing = " OR ".join(f"NOT EXISTS (SELECT 1 FROM {d} p WHERE p.{fk} = a.{fk})"
+                          for _, fk, d in FOREIGN_KEYS)
+    parts.append(f"SELECT 'award', 'missing_parent', a.award_id FROM award a WHERE {missing}")
+    return "\nUNION ALL\n".join(parts)
+
+
+STAR_CONSTRAINT_VIOLATIONS_SQL = _violations_sql()
+
+
 class StarCheckFailed(RuntimeError):
     """Raised when a post-load check finds orphans or duplicate award keys."""
 
@@ -232,25 +267,13 @@ def star_constraint_violations(star: Star) -> DataFrame:
     for t in STAR_TABLES:
         df = star[t]
         id_col = "award_id" if t == "award" else DIMENSION_KEYS[t][0]
-        emit(df.where(F.col(id_col).isNull()), t, "null_id", id_col)
+        parts.append(row_rule_violations(df, t))
         dup_ids = duplicated_keys(df, [id_col], include_nulls=False).select(id_col)
         emit(df.join(dup_ids, id_col, "left_semi"), t, "duplicate_id", id_col)
         if t in DIMENSION_KEYS:
             nk = DIMENSION_KEYS[t][1]
-            emit(df.where(F.col(nk).isNull()), t, "null_natural_key", id_col)
             dup_nk = duplicated_keys(df, [nk], include_nulls=False).select(nk)
             emit(df.join(dup_nk, nk, "left_semi"), t, "duplicate_natural_key", id_col)
-        if t in STAR_REQUIRED:
-            cond = F.lit(False)
-            for c in STAR_REQUIRED[t]:
-                cond = cond | F.col(c).isNull()
-            emit(df.where(cond), t, "null_required", id_col)
-        if t in STAR_LENGTH_LIMITS:
-            cond = F.lit(False)
-            for c, n in STAR_LENGTH_LIMITS[t].items():
-                cond = cond | F.coalesce(trimmed_length(c) > n, F.lit(False))
-            emit(df.where(cond), t, "too_long", id_col)
-    emit(star["edition"].where(F.col("year") < EARLIEST_YEAR), "edition", "year_before_1927", "edition_id")
 
     award = star["award"]
     akey = ["winner_id", "category_id", "edition_id"]

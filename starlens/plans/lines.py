@@ -18,7 +18,7 @@ from starlens.operators.clean import clean_award_lines
 from starlens.operators.rules import (
     AWARD_LINE_RULES, REASONS, LineRules, line_status, quarantine_lines, valid_lines)
 from starlens.operators.sequence import dense_number, exclusive_running_max
-from starlens.sources.award_lines import DATA_COLUMNS, read_award_lines
+from starlens.sources.award_lines import DATA_COLUMNS, read_award_lines, read_award_lines_with_lineage
 
 CATEGORICAL_COLUMNS = ("category", "race_ethnicity", "sexual_orientation", "religion")
 CARDINALITY_COLUMNS = ("category", "movie", "name")
@@ -101,8 +101,7 @@ WHERE reason IS NOT NULL
 
 def file_load_audit(lines: DataFrame, rules: LineRules = AWARD_LINE_RULES) -> DataFrame:
     """Per delivered file: lines, accepted lines and rejected lines by reason."""
-    read = read_award_lines(lines).join(lines.select("src_row", "src_file", "received_at"), "src_row")
-    status = line_status(clean_award_lines(read), rules)
+    status = line_status(clean_award_lines(read_award_lines_with_lineage(lines)), rules)
     counts = [F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
     return status.groupBy("src_file").agg(
         F.min("received_at").alias("received_at"), F.count("*").alias("lines"),
@@ -149,6 +148,13 @@ def schema_profile(lines: DataFrame) -> DataFrame:
                        type_map[F.col("column_name")].alias("data_type"), F.col("value").alias("non_null"))
 
 
+_CLEAN_TYPES = {"birth_year": "int", "year_edition": "int", "birth_date": "date"}
+
+SCHEMA_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, {i + 1} AS position, '{_CLEAN_TYPES.get(c, 'string')}' AS data_type, "
+    f"count({c})::BIGINT AS non_null FROM ({CLEAN_AWARD_ROWS_SQL}) c" for i, c in enumerate(DATA_COLUMNS))
+
+
 def _null_profile(df: DataFrame) -> DataFrame:
     row = df.agg(F.count("*").alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in DATA_COLUMNS])
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in DATA_COLUMNS]
@@ -381,8 +387,7 @@ def late_lines(lines: DataFrame) -> DataFrame:
     :func:`~starlens.operators.sequence.exclusive_running_max` without
     gathering the times in one task; lines then join it on their arrival time.
     """
-    read = read_award_lines(lines).join(lines.select("src_row", "received_at"), "src_row")
-    clean = clean_award_lines(read).where(F.col("year_edition").isNotNull()) \
+    clean = clean_award_lines(read_award_lines_with_lineage(lines)).where(F.col("year_edition").isNotNull()) \
         .select("src_row", "received_at", "year_edition")
     seen = exclusive_running_max(clean, "received_at", "year_edition", "newest_seen")
     joined = clean.join(seen, "received_at")

@@ -14,6 +14,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -23,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Remove checkpoint files once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -58,9 +62,15 @@ def pin(df: DataFrame) -> DataFrame:
 
     Unlike ``cache``, a reliable checkpoint survives the loss of an executor,
     so every later use sees exactly the same rows in the same partitions.
+    The rows are persisted while the checkpoint is written, because writing
+    it is a second job that would otherwise compute them again.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
 
 
 def work_dir(spark: SparkSession, label: str) -> str:

@@ -11,7 +11,11 @@ TABLES = ("award_rows", "edition", "category", "film", "winner", "award")
 def duck(data_dir: str):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(data_dir, t)}.parquet'")
+        path = os.path.join(data_dir, t) + ".parquet"
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        if os.path.exists(path) or "*" in path:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")
     return con
 
 
