@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlens.plans import awards, checks, lines, loading
+from starlens.plans import awards, checks, lines, loading, refresh
 from starlens.session import work_dir
 from starlens.sources.award_lines import read_landed_lines
 from starlens.sources.star_tables import StarStore, read_star_files, register_star_views
@@ -325,3 +325,8 @@ def load_batch_strict(spark, data_dir, out_dir: str | None = None):
 
 def batch_overlap_with_star(spark, data_dir):
     return loading.batch_overlap(award_lines(spark, data_dir), stored_star(spark, data_dir))
+
+
+def refresh_star_and_reports(spark, data_dir, out_dir: str | None = None):
+    """From the delivered lines: load a new star, write the checks and every report table."""
+    return refresh.refresh_star_and_reports(spark, award_lines(spark, data_dir), out_dir or work_dir(spark, "refresh"))

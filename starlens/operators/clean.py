@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import ORIENTATION_PLACEHOLDER, date_from_ymd_text, int_from_text
+from starlens.functions.columns import ORIENTATION_PLACEHOLDER, date_from_ymd_text, int_from_text, nan_to_null
 
 
 def sentinel_to_null(df: DataFrame, column: str, token: str) -> DataFrame:
@@ -27,6 +27,15 @@ def parse_int_text(df: DataFrame, columns) -> DataFrame:
     return df.withColumns({c: int_from_text(c) for c in columns})
 
 
+def nan_to_null_columns(df: DataFrame, columns) -> DataFrame:
+    """NULL in place of NaN in floating columns, so that missing values follow SQL semantics.
+
+    Columns that are not floating already hold NULL for a missing value and are left as they are.
+    """
+    floating = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")}
+    return df.withColumns({c: nan_to_null(c) for c in columns if c in floating})
+
+
 def clean_award_lines(read: DataFrame, placeholder: str = ORIENTATION_PLACEHOLDER) -> DataFrame:
     """Typed award lines: placeholder orientation to NULL, years to int, birth date to date.
 

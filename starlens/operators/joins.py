@@ -58,3 +58,13 @@ def lookup_keys(df: DataFrame, key_map: DataFrame, natural_key: str, id_column:
     km = key_map.select(F.col(natural_key).alias("_lk_key"), F.col(id_column))
     joined = df.join(km, df[df_key] == km["_lk_key"], "left")
     return joined.drop("_lk_key")
+
+
+def insert_if_absent(new: DataFrame, existing: DataFrame, key: str, existing_key: str | None = None) -> DataFrame:
+    """Rows of ``new`` whose key no row of ``existing`` holds, as ``ON CONFLICT DO NOTHING`` keeps them.
+
+    Stored rows are never returned or changed. A NULL stored key matches nothing.
+    """
+    existing_key = existing_key or key
+    known = existing.select(F.col(existing_key).alias("_ia_known")).where(F.col("_ia_known").isNotNull())
+    return new.join(known, new[key] == known["_ia_known"], "left_anti")

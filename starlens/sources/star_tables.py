@@ -116,6 +116,16 @@ class StarStore:
             out[t] = df
         return out
 
+    def reset(self) -> None:
+        """Drop every table and recreate it empty, the fact first; the commit log starts over."""
+        for t in ("award",) + DIMENSIONS:
+            schema = STAR_SCHEMAS[t]
+            if t == "award":
+                schema = T.StructType(schema.fields + [T.StructField("src_row", T.LongType())])
+            (self.spark.createDataFrame([], schema).withColumn(LOAD_COLUMN, F.lit(0))
+             .write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(self._path(t)))
+        self.spark.createDataFrame([], f"{LOAD_COLUMN} int").write.mode("overwrite").parquet(self._path("_commits"))
+
     def write_load(self, load_id: int, tables: dict[str, DataFrame], replace_all: bool = False) -> None:
         """Write one load, dimensions before the fact, then record it in the commit log.
 

@@ -72,3 +72,21 @@ def test_name_normal_form(spark):
     df = spark.createDataFrame([(n,) for n in names], "n string")
     got = [r.v for r in df.select(name_normal_form(F.col("n")).alias("v")).collect()]
     assert got == ["ana lima"] * 4 + ["strasse", "strasse", None]
+
+
+def test_nan_to_null_only_touches_floating_columns(spark):
+    from starlens.operators.clean import nan_to_null_columns
+    df = spark.createDataFrame([(float("nan"), "NaN"), (1950.0, "x"), (None, None)], "y double, t string")
+    got = nan_to_null_columns(df, ["y", "t"]).collect()
+    assert [(r.y, r.t) for r in got] == [(None, "NaN"), (1950.0, "x"), (None, None)]
+
+
+def test_insert_if_absent_and_not_in(spark):
+    from starlens.operators.joins import insert_if_absent
+    from starlens.operators.quality import anti_join_not_in
+    new = spark.createDataFrame([(1,), (2,), (None,)], "k int")
+    old = spark.createDataFrame([(1,), (None,)], "k int")
+    assert sorted(r.k for r in insert_if_absent(new, old, "k").collect() if r.k is not None) == [2]
+    assert insert_if_absent(new, old, "k").count() == 2
+    assert anti_join_not_in(new, old, "k").count() == 0
+    assert [r.k for r in anti_join_not_in(new, old.where("k IS NOT NULL"), "k").collect()] == [2]
