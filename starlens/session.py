@@ -77,3 +77,4 @@ def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder beside the checkpoints, for tables a job writes as a side product."""
     base = checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), f"{label}-{uuid.uuid4().hex}")
+
