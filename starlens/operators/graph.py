@@ -7,7 +7,8 @@ and groups, one edge per membership. Labels then propagate as minima,
 node -> group -> node, with a pointer-jumping step (a node adopts its label's
 label) that shortens long chains. Every round is a pair of partial
 aggregations and joins; labels are pinned with a reliable checkpoint each
-round so lineage stays short, and the loop ends when no label changes.
+round so lineage stays short, and the loop ends when no label changes
+(labels only decrease, so an unchanged sum of labels means none changed).
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ def connected_components(memberships: DataFrame, node: str, group: Sequence[str]
     group = list(group)
     m = pin(memberships.select(node, *group).where(F.col(node).isNotNull()).dropDuplicates([node, *group]))
     labels = pin(m.select(node).distinct().withColumn("_label", F.col(node)))
+    total = _label_sum(labels)
     while True:
         g_label = m.join(labels, node).groupBy(*group).agg(F.min("_label").alias("_g"))
         reached = m.join(g_label, group).groupBy(node).agg(F.min("_g").alias("_r"))
@@ -34,15 +36,19 @@ def connected_components(memberships: DataFrame, node: str, group: Sequence[str]
         parent = step.select(F.col(node).alias("_p"), F.col("_label").alias("_pl"))
         jumped = step.join(parent, step["_label"] == parent["_p"], "left").select(
             node, F.least(F.col("_label"), F.coalesce(F.col("_pl"), F.col("_label"))).alias("_label"))
-        new = pin(jumped)
-        changed = new.join(labels.withColumnRenamed("_label", "_old"), node) \
-            .where(F.col("_label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+        labels = pin(jumped)
+        # A label can only go down, so an unchanged sum means no label changed.
+        new_total = _label_sum(labels)
+        if new_total == total:
             break
+        total = new_total
     out = labels.withColumnRenamed("_label", component)
     if size:
         sizes = out.groupBy(component).agg(F.count("*").alias(size))
         out = out.join(sizes, component)
         return out.select(node, component, size)
     return out.select(node, component)
+
+
+def _label_sum(labels: DataFrame):
+    return labels.agg(F.sum(F.col("_label").cast("decimal(38,0)"))).first()[0]

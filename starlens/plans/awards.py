@@ -45,6 +45,22 @@ def _sorted_listagg(column: str, sep: str = ", ") -> F.Column:
     return F.expr(f"listagg({column}, '{sep}') WITHIN GROUP (ORDER BY {column})")
 
 
+def _per_winner(star: Star, dims: dict[str, list[str]], keys: list) -> DataFrame:
+    """Awards counted per (winner_id, keys...) before the join with ``winner``.
+
+    A person with a third of all awards becomes a handful of rows here, so
+    the join with the winner dimension neither shuffles the whole fact nor
+    sees a hot key. Fixed-size dimensions in ``dims`` are joined first, by
+    checked broadcast.
+    """
+    f = star_join(star, dims, ["winner_id"])
+    return f.groupBy("winner_id", *keys).agg(F.count("*").alias("_n"))
+
+
+def _with_winner(per: DataFrame, star: Star, columns: list[str]) -> DataFrame:
+    return per.join(star["winner"].select("winner_id", *columns), "winner_id")
+
+
 def _ages(star: Star, dims: dict[str, list[str]]) -> DataFrame:
     dims = {"winner": ["birth_year"], "edition": ["year"], **dims}
     if "birth_year" not in dims["winner"]:
@@ -53,8 +69,16 @@ def _ages(star: Star, dims: dict[str, list[str]]) -> DataFrame:
     return f.withColumn("age", (F.col("year") - F.col("birth_year")).cast("int"))
 
 
+def _grouped_ages(star: Star, dims: dict[str, list[str]], keys: list) -> DataFrame:
+    """(keys..., age, _n): award counts per key and age, pre-aggregated per winner before the join."""
+    per = _per_winner(star, {"edition": ["year"], **dims}, ["year", *keys])
+    f = _with_winner(per, star, ["birth_year"]).where(F.col("birth_year").isNotNull())
+    return f.withColumn("age", (F.col("year") - F.col("birth_year")).cast("int"))
+
+
 def _age_stats(ages: DataFrame, keys: list) -> DataFrame:
-    g = ages.groupBy(*keys).agg(F.count("*").alias("known"), F.sum("age").alias("_sum"),
+    """Count, exact rounded mean, minimum and maximum age per key, from rows weighted by ``_n``."""
+    g = ages.groupBy(*keys).agg(F.sum("_n").alias("known"), F.sum(F.col("age") * F.col("_n")).alias("_sum"),
                                 F.min("age").alias("min_age"), F.max("age").alias("max_age"))
     return (g.withColumn("_mean_units", half_up_units("_sum", "known", factor=1, scale=1))
             .withColumn("mean_age", F.col("_mean_units") / F.lit(10.0)))
@@ -121,11 +145,20 @@ GROUP BY a.film_id
 
 # --------------------------------------------------------------------------- shares
 
+def _total() -> F.Column:
+    return F.sum("_n").alias("total")
+
+
+def _matching(excluded: str) -> F.Column:
+    """Awards whose winner ethnicity is not exactly ``excluded``; a NULL ethnicity does not match."""
+    return F.sum(F.when(F.col("ethnicity") != excluded, F.col("_n")).otherwise(F.lit(0))).alias("matching")
+
+
 def share_by_decade(star: Star, excluded: str = EXCLUDED_ETHNICITY) -> DataFrame:
     """Per decade: awards, awards to winners whose ethnicity is not exactly ``excluded``, and their percentage."""
-    f = star_join(star, {"winner": ["ethnicity"], "edition": ["year"]})
-    g = f.groupBy(decade("year").alias("decade")).agg(
-        F.count("*").alias("total"), F.count_if(F.col("ethnicity") != excluded).alias("matching"))
+    per = _per_winner(star, {"edition": ["year"]}, [decade("year").alias("decade")])
+    f = _with_winner(per, star, ["ethnicity"])
+    g = f.groupBy("decade").agg(_total(), _matching(excluded))
     return (g.withColumn("pct", ratio_half_up("matching", "total"))
             .select("decade", "total", "matching", "pct").orderBy("decade"))
 
@@ -143,9 +176,10 @@ FROM (SELECT CAST(e.year - e.year % 10 AS INTEGER) AS decade, count(*)::BIGINT A
 
 def share_by_decade_category(star: Star, excluded: str = EXCLUDED_ETHNICITY) -> DataFrame:
     """As :func:`share_by_decade`, per category name and decade."""
-    f = star_join(star, {"winner": ["ethnicity"], "edition": ["year"], "category": ["category"]})
-    g = f.groupBy("category", decade("year").alias("decade")).agg(
-        F.count("*").alias("total"), F.count_if(F.col("ethnicity") != excluded).alias("matching"))
+    per = _per_winner(star, {"edition": ["year"], "category": ["category"]},
+                      ["category", decade("year").alias("decade")])
+    f = _with_winner(per, star, ["ethnicity"])
+    g = f.groupBy("category", "decade").agg(_total(), _matching(excluded))
     return g.withColumn("pct", ratio_half_up("matching", "total")).select(
         "category", "decade", "total", "matching", "pct")
 
@@ -164,8 +198,9 @@ FROM (SELECT c.category, CAST(e.year - e.year % 10 AS INTEGER) AS decade, count(
 
 def ethnicity_by_decade(star: Star) -> DataFrame:
     """Awards per decade and exact winner ethnicity value (NULL is its own value)."""
-    f = star_join(star, {"winner": ["ethnicity"], "edition": ["year"]})
-    return f.groupBy(decade("year").alias("decade"), "ethnicity").agg(F.count("*").alias("awards"))
+    per = _per_winner(star, {"edition": ["year"]}, [decade("year").alias("decade")])
+    f = _with_winner(per, star, ["ethnicity"])
+    return f.groupBy("decade", "ethnicity").agg(F.sum("_n").alias("awards"))
 
 
 ETHNICITY_BY_DECADE_SQL = """
@@ -179,7 +214,7 @@ GROUP BY 1, 2
 
 def age_by_category(star: Star) -> DataFrame:
     """Per category name: exact mean age at winning (rounded half away from zero), youngest and oldest."""
-    stats = _age_stats(_ages(star, {"category": ["category"]}), ["category"])
+    stats = _age_stats(_grouped_ages(star, {"category": ["category"]}, ["category"]), ["category"])
     return stats.select("category", "mean_age", "min_age", "max_age").orderBy("mean_age", "category")
 
 
@@ -199,7 +234,7 @@ FROM (SELECT c.category, sum(e.year - w.birth_year)::BIGINT AS s, count(*)::BIGI
 
 def report_age_ranges(star: Star) -> DataFrame:
     """Chart table: age by category with the distances from the rounded mean to the extremes."""
-    stats = _age_stats(_ages(star, {"category": ["category"]}), ["category"])
+    stats = _age_stats(_grouped_ages(star, {"category": ["category"]}, ["category"]), ["category"])
     return stats.select(
         "category", "mean_age", "min_age", "max_age",
         ((F.col("_mean_units") - F.col("min_age") * 10) / F.lit(10.0)).alias("below"),
@@ -223,7 +258,7 @@ FROM (SELECT category, sign(s) * ((20 * abs(s) + n) // (2 * n)) AS u, min_age, m
 
 def age_by_decade(star: Star) -> DataFrame:
     """Per decade: awards with a known birth year, exact rounded mean age, youngest and oldest."""
-    ages = _ages(star, {}).withColumn("decade", decade("year"))
+    ages = _grouped_ages(star, {}, []).withColumn("decade", decade("year"))
     return _age_stats(ages, ["decade"]).select("decade", "known", "mean_age", "min_age", "max_age") \
         .orderBy("decade")
 
@@ -381,23 +416,20 @@ FROM award a JOIN edition e ON e.edition_id = a.edition_id JOIN category c ON c.
 """
 
 
-def _first_awards(f: DataFrame, group: str, carried: list[str]) -> DataFrame:
-    """Per ``group``, the carried columns of the award with the earliest year, ties to the smaller id."""
-    order = F.struct(F.col("year"), F.col("award_id"))
-    return f.groupBy(group).agg(F.min_by(F.struct(*carried), order).alias("_first"))
-
-
 def first_award_per_winner(star: Star) -> DataFrame:
-    """Each person's first award (year and category), last year and number of awards."""
-    f = star_join(star, {"winner": ["name"], "edition": ["year"], "category": ["category"]})
+    """Each person's first award (year and category), last year and number of awards.
+
+    Awards are reduced per winner id before the winner dimension is joined.
+    """
+    f = star_join(star, {"edition": ["year"], "category": ["category"]}, ["winner_id"])
     order = F.struct(F.col("year"), F.col("award_id"))
-    g = f.groupBy("winner_id").agg(
-        F.min_by(F.struct("name", "year", "category"), order).alias("_first"),
-        F.max("year").alias("last_year"), F.count("*").alias("awards"))
-    return g.select("winner_id", F.col("_first.name").alias("name"),
-                    F.col("_first.year").cast("int").alias("first_year"),
+    per = f.groupBy("winner_id").agg(
+        F.min_by(F.struct("year", "category"), order).alias("_first"),
+        F.max("year").alias("last_year"), F.count("*").alias("_n"))
+    g = per.join(star["winner"].select("winner_id", "name"), "winner_id")
+    return g.select("winner_id", "name", F.col("_first.year").cast("int").alias("first_year"),
                     F.col("_first.category").alias("first_category"),
-                    F.col("last_year").cast("int").alias("last_year"), "awards")
+                    F.col("last_year").cast("int").alias("last_year"), F.col("_n").alias("awards"))
 
 
 FIRST_AWARD_PER_WINNER_SQL = """
@@ -416,13 +448,17 @@ WHERE rn = 1
 def new_winners_per_decade(star: Star) -> DataFrame:
     """Per decade: awards, first awards of a person, and awards to people who had won before.
 
-    A person's first award is found by aggregation, and only its decade is
-    counted, so no award row is joined back.
+    Awards are reduced per (winner id, decade), keeping each pair's earliest
+    award, before the winner dimension is joined; a person's first award is
+    then the earliest of those, and only its decade is counted.
     """
-    f = star_join(star, {"winner": [], "edition": ["year"]})
-    per_decade = f.groupBy(decade("year").alias("decade")).agg(F.count("*").alias("awards"))
-    firsts = f.groupBy("winner_id").agg(F.min(F.struct("year", "award_id")).alias("_first")) \
-        .groupBy(decade(F.col("_first.year")).alias("decade")).agg(F.count("*").alias("first_time"))
+    f = star_join(star, {"edition": ["year"]}, ["winner_id"]).withColumn("decade", decade("year"))
+    per = f.groupBy("winner_id", "decade").agg(
+        F.count("*").alias("_n"), F.min(F.struct("year", "award_id")).alias("_first"))
+    per = per.join(star["winner"].select("winner_id"), "winner_id")
+    per_decade = per.groupBy("decade").agg(F.sum("_n").alias("awards"))
+    firsts = per.groupBy("winner_id").agg(F.min(F.struct("_first", "decade")).alias("_f")) \
+        .groupBy(F.col("_f.decade").alias("decade")).agg(F.count("*").alias("first_time"))
     out = per_decade.join(firsts, "decade", "left").fillna(0, ["first_time"])
     return out.select("decade", "awards", "first_time",
                       (F.col("awards") - F.col("first_time")).alias("returning")).orderBy("decade")
@@ -442,11 +478,17 @@ GROUP BY decade
 def first_match_per_category(star: Star, excluded: str = EXCLUDED_ETHNICITY) -> DataFrame:
     """Per category, the earliest award to a winner whose ethnicity is not exactly ``excluded``.
 
-    The filter comes before the choice; ties in year go to the smaller award id.
+    The filter comes before the choice; ties in year go to the smaller award
+    id. Each winner's earliest award per category is kept first, so the
+    winner dimension joins one row per person and category.
     """
-    f = star_join(star, {"winner": ["name", "ethnicity"], "edition": ["year"], "category": ["category"]})
-    f = f.where(F.col("ethnicity") != excluded)
-    g = _first_awards(f, "category_id", ["category", "name", "ethnicity", "year"])
+    f = star_join(star, {"edition": ["year"], "category": ["category"]}, ["winner_id"])
+    per = f.groupBy("winner_id", "category_id").agg(
+        F.min(F.struct("year", "award_id", "category")).alias("_m"))
+    people = star["winner"].select("winner_id", "name", "ethnicity").where(F.col("ethnicity") != excluded)
+    g = per.join(people, "winner_id").groupBy("category_id").agg(
+        F.min(F.struct(F.col("_m.year").alias("year"), F.col("_m.award_id").alias("award_id"),
+                       F.col("_m.category").alias("category"), "name", "ethnicity")).alias("_first"))
     return g.select(F.col("_first.category").alias("category"), F.col("_first.name").alias("name"),
                     F.col("_first.ethnicity").alias("ethnicity"),
                     F.col("_first.year").cast("int").alias("year")).orderBy("year", "category")
@@ -519,14 +561,18 @@ SHARED_CATEGORY_YEARS_SQL = "SELECT * FROM (" + AWARDS_BY_EDITION_CATEGORY_SQL +
 
 
 def multi_category_same_year(star: Star) -> DataFrame:
-    """People who won in two or more distinct categories in one ceremony, with the sorted list."""
-    f = star_join(star, {"winner": ["name"], "edition": ["year"], "category": ["category"]})
-    distinct = f.select("winner_id", "name", "year", "category").dropDuplicates(
-        ["winner_id", "year", "category"])
+    """People who won in two or more distinct categories in one ceremony, with the sorted list.
+
+    Groups are formed and filtered on ids first; only the few qualifying
+    (winner, year) pairs are joined with the winner dimension for the name.
+    """
+    f = star_join(star, {"edition": ["year"], "category": ["category"]}, ["winner_id"])
+    distinct = f.select("winner_id", "year", "category").distinct()
     g = distinct.groupBy("winner_id", "year").agg(
-        F.min("name").alias("name"), F.count("*").alias("categories"),
-        _sorted_listagg("category").alias("category_list"))
-    return g.where(F.col("categories") >= 2).select(
+        F.count("*").alias("categories"), _sorted_listagg("category").alias("category_list"))
+    g = g.where(F.col("categories") >= 2)
+    names = star["winner"].select("winner_id", "name").groupBy("winner_id").agg(F.min("name").alias("name"))
+    return g.join(names, "winner_id").select(
         "winner_id", "name", F.col("year").cast("int").alias("year"), "categories", "category_list")
 
 

@@ -117,8 +117,10 @@ FROM winner
 
 def repeat_winners(star: Star) -> DataFrame:
     """(name, awards) for names, as exact text, with more than one award."""
-    f = star["award"].select("winner_id").join(star["winner"].select("winner_id", "name"), "winner_id")
-    g = f.groupBy("name").agg(F.count("*").alias("awards"))
+    # Counted per winner id first, so the join sees one row per person, not one per award.
+    per = star["award"].groupBy("winner_id").agg(F.count("*").alias("_n"))
+    f = per.join(star["winner"].select("winner_id", "name"), "winner_id")
+    g = f.groupBy("name").agg(F.sum("_n").alias("awards"))
     return g.where(F.col("awards") > 1)
 
 

@@ -76,7 +76,7 @@ class StarStore:
 
     def committed_loads(self) -> list[int]:
         path = self._path("_commits")
-        if not _has_data(self.spark, path):
+        if not path_exists(self.spark, path):
             return []
         return sorted(int(r[0]) for r in self.spark.read.parquet(path).select(LOAD_COLUMN).collect())
 
@@ -99,7 +99,7 @@ class StarStore:
                     b = b.withColumn("src_row", F.lit(None).cast("long"))
                 parts.append(b.select(*cols))
             path = self._path(t)
-            if loads and _has_data(self.spark, path):
+            if loads and path_exists(self.spark, path):
                 stored_schema = T.StructType(STAR_SCHEMAS[t].fields
                                              + ([T.StructField("src_row", T.LongType())] if t == "award" else [])
                                              + [T.StructField(LOAD_COLUMN, T.IntegerType())])
@@ -161,7 +161,8 @@ def key_map(star: dict[str, DataFrame], dimension: str) -> DataFrame:
     return star[dimension].select(nk, sid)
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the path's own file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
