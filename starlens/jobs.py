@@ -330,3 +330,7 @@ def batch_overlap_with_star(spark, data_dir):
 def refresh_star_and_reports(spark, data_dir, out_dir: str | None = None):
     """From the delivered lines: load a new star, write the checks and every report table."""
     return refresh.refresh_star_and_reports(spark, award_lines(spark, data_dir), out_dir or work_dir(spark, "refresh"))
+
+
+def category_span(spark, data_dir):
+    return awards.category_span(stored_star(spark, data_dir))

@@ -632,3 +632,23 @@ def co_winner_components(star: Star) -> DataFrame:
     """
     memberships = star["award"].select("winner_id", "film_id", "edition_id")
     return connected_components(memberships, "winner_id", ["film_id", "edition_id"])
+
+
+def category_span(star: Star) -> DataFrame:
+    """Per category name: first and last ceremony year with an award, ceremonies with awards, and awards.
+
+    Shows categories that start late or lapse. Ceremony years come from the
+    edition dimension, so ``ceremonies`` counts distinct years.
+    """
+    f = star_join(star, {"edition": ["year"], "category": ["category"]})
+    return f.groupBy("category").agg(
+        F.min("year").cast("int").alias("first_year"), F.max("year").cast("int").alias("last_year"),
+        F.count_distinct("year").alias("ceremonies"), F.count("*").alias("awards"))
+
+
+CATEGORY_SPAN_SQL = """
+SELECT c.category, min(e.year) AS first_year, max(e.year) AS last_year,
+       count(DISTINCT e.year)::BIGINT AS ceremonies, count(*)::BIGINT AS awards
+FROM award a JOIN edition e ON e.edition_id = a.edition_id JOIN category c ON c.category_id = a.category_id
+GROUP BY c.category
+"""

@@ -42,6 +42,7 @@ REPORTS: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
     "shared_category_years": awards.shared_category_years,
     "multi_category_same_year": awards.multi_category_same_year,
     "film_award_totals": awards.film_award_totals,
+    "category_span": awards.category_span,
     "co_winner_components": awards.co_winner_components,
     "report_top_films": awards.report_top_films,
     "report_age_ranges": awards.report_age_ranges,

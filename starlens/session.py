@@ -78,3 +78,4 @@ def work_dir(spark: SparkSession, label: str) -> str:
     base = checkpoint_dir(spark)
     return os.path.join(base.rstrip("/"), f"{label}-{uuid.uuid4().hex}")
 
+
