@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import (
-    MISSING_TOKENS, ORIENTATION_PLACEHOLDER, decade, name_normal_form, ratio_half_even)
+    MISSING_TOKENS, ORIENTATION_PLACEHOLDER, name_normal_form)
 from starlens.operators.clean import clean_award_lines
 from starlens.operators.rules import (
     AWARD_LINE_RULES, REASONS, LineRules, line_status, quarantine_lines, valid_lines)
-from starlens.operators.sequence import dense_number, exclusive_running_max
+from starlens.operators import profile
+from starlens.operators.sequence import exclusive_running_max
 from starlens.sources.award_lines import DATA_COLUMNS, read_award_lines, read_award_lines_with_lineage
 
 CATEGORICAL_COLUMNS = ("category", "race_ethnicity", "sexual_orientation", "religion")
@@ -124,28 +125,15 @@ GROUP BY l.src_file
 
 def table_shape(lines: DataFrame) -> DataFrame:
     """(rows, columns): lines delivered, repeats included, and the ten data columns."""
-    return lines.agg(F.count("*").alias("rows")).select("rows", F.lit(len(DATA_COLUMNS)).alias("columns"))
+    return profile.table_shape(lines, DATA_COLUMNS)
 
 
 TABLE_SHAPE_SQL = "SELECT count(*)::BIGINT AS rows, 10 AS columns FROM award_rows"
 
 
-def _per_column(df: DataFrame, measures: dict[str, F.Column]) -> DataFrame:
-    """One aggregation over ``df`` turned into one row per column: (column_name, position, value)."""
-    row = df.agg(*[m.alias(c) for c, m in measures.items()])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                        F.col(c).alias("value")) for i, c in enumerate(measures)]
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-
-
 def schema_profile(lines: DataFrame) -> DataFrame:
     """(column_name, position, data_type, non_null) for the ten cleaned columns."""
-    clean = clean_award_rows(lines)
-    types = {f.name: f.dataType.simpleString() for f in clean.schema.fields}
-    prof = _per_column(clean, {c: F.count(c) for c in DATA_COLUMNS})
-    type_map = F.create_map(*[x for c in DATA_COLUMNS for x in (F.lit(c), F.lit(types[c]))])
-    return prof.select("column_name", F.col("position").cast("int"),
-                       type_map[F.col("column_name")].alias("data_type"), F.col("value").alias("non_null"))
+    return profile.schema_profile(clean_award_rows(lines), DATA_COLUMNS)
 
 
 _CLEAN_TYPES = {"birth_year": "int", "year_edition": "int", "birth_date": "date"}
@@ -155,21 +143,14 @@ SCHEMA_PROFILE_SQL = "\nUNION ALL\n".join(
     f"count({c})::BIGINT AS non_null FROM ({CLEAN_AWARD_ROWS_SQL}) c" for i, c in enumerate(DATA_COLUMNS))
 
 
-def _null_profile(df: DataFrame) -> DataFrame:
-    row = df.agg(F.count("*").alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in DATA_COLUMNS])
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in DATA_COLUMNS]
-    long = row.select("_rows", F.explode(F.array(*entries)).alias("e")).select("_rows", "e.*")
-    return long.select("column_name", "nulls", ratio_half_even("nulls", "_rows").alias("pct"))
-
-
 def null_profile_raw(lines: DataFrame) -> DataFrame:
     """(column_name, nulls, pct) as read; pct rounded to one decimal, halves to even."""
-    return _null_profile(read_award_lines(lines))
+    return profile.null_profile(read_award_lines(lines), DATA_COLUMNS)
 
 
 def null_profile_clean(lines: DataFrame) -> DataFrame:
     """(column_name, nulls, pct) after cleaning, showing what cleaning turned into NULL."""
-    return _null_profile(clean_award_rows(lines))
+    return profile.null_profile(clean_award_rows(lines), DATA_COLUMNS)
 
 
 def _null_profile_sql(source: str) -> str:
@@ -188,10 +169,7 @@ NULL_PROFILE_CLEAN_SQL = _null_profile_sql(CLEAN_AWARD_ROWS_SQL)
 
 def orientation_values_first_seen(lines: DataFrame) -> DataFrame:
     """Distinct orientation values as read, NULL included, numbered by first appearance."""
-    firsts = read_award_lines(lines).groupBy(F.col("sexual_orientation").alias("value")).agg(
-        F.min("src_row").alias("first_src_row"))
-    ranked = dense_number(firsts, ["first_src_row"], "rank")
-    return ranked.select("value", "first_src_row", F.col("rank").cast("int").alias("rank"))
+    return profile.first_seen_values(read_award_lines(lines), "sexual_orientation")
 
 
 ORIENTATION_VALUES_FIRST_SEEN_SQL = f"""
@@ -203,7 +181,7 @@ FROM (SELECT sexual_orientation AS value, min(src_row) AS first_src_row
 
 def placeholder_count(lines: DataFrame, token: str = ORIENTATION_PLACEHOLDER) -> DataFrame:
     """(na_rows): lines whose orientation is exactly the placeholder."""
-    return read_award_lines(lines).agg(F.count_if(F.col("sexual_orientation") == token).alias("na_rows"))
+    return profile.sentinel_count(read_award_lines(lines), "sexual_orientation", token, "na_rows")
 
 
 PLACEHOLDER_COUNT_SQL = f"""
@@ -213,11 +191,7 @@ SELECT count(*) FILTER (WHERE sexual_orientation = 'Na')::BIGINT AS na_rows FROM
 
 def value_frequencies(lines: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
     """(column_name, value, lines) for every value of the categorical columns, NULL as its own value."""
-    read = read_award_lines(lines)
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-                                for c in columns]))
-    return read.select(pairs.alias("p")).select("p.*").groupBy("column_name", "value") \
-        .agg(F.count("*").alias("lines"))
+    return profile.value_counts(read_award_lines(lines), columns, "lines")
 
 
 VALUE_FREQUENCIES_SQL = "\nUNION ALL\n".join(
@@ -240,8 +214,7 @@ WHERE year_edition IS NOT NULL GROUP BY year_edition
 
 def edition_year_range(lines: DataFrame) -> DataFrame:
     """(min_year, max_year) over the cleaned ceremony years."""
-    return clean_award_rows(lines).agg(F.min("year_edition").alias("min_year"),
-                                       F.max("year_edition").alias("max_year"))
+    return profile.value_range(clean_award_rows(lines), "year_edition", "min_year", "max_year")
 
 
 EDITION_YEAR_RANGE_SQL = f"""
@@ -255,11 +228,7 @@ def column_cardinalities(lines: DataFrame, columns=CARDINALITY_COLUMNS) -> DataF
     The columns are unpivoted and reduced to distinct (column, value) pairs,
     partially before the shuffle, then counted per column.
     """
-    read = read_award_lines(lines)
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
-                                for c in columns]))
-    long = read.select(pairs.alias("p")).select("p.*").where(F.col("value").isNotNull())
-    return long.distinct().groupBy("column_name").agg(F.count("*").alias("distinct_values"))
+    return profile.cardinalities(read_award_lines(lines), columns)
 
 
 COLUMN_CARDINALITIES_SQL = "\nUNION ALL\n".join(
@@ -269,9 +238,7 @@ COLUMN_CARDINALITIES_SQL = "\nUNION ALL\n".join(
 
 def repeated_names(lines: DataFrame) -> DataFrame:
     """(name, lines) for non-null names on more than one line."""
-    g = read_award_lines(lines).where(F.col("name").isNotNull()).groupBy("name") \
-        .agg(F.count("*").alias("lines"))
-    return g.where(F.col("lines") > 1)
+    return profile.repeated_values(read_award_lines(lines), "name", "lines")
 
 
 REPEATED_NAMES_SQL = f"""
@@ -287,16 +254,7 @@ def birth_year_summary(lines: DataFrame) -> DataFrame:
     reduced per distinct year first, so its buffer holds one entry per
     distinct birth year rather than one per line.
     """
-    years = clean_award_rows(lines).where(F.col("birth_year").isNotNull()).select("birth_year")
-    per_year = years.groupBy("birth_year").agg(F.count("*").alias("_f"))
-    moments = years.agg(F.count("*").alias("n"), F.avg("birth_year").alias("mean"),
-                        F.stddev_samp("birth_year").alias("stddev"),
-                        F.min("birth_year").cast("double").alias("min"),
-                        F.max("birth_year").cast("double").alias("max"))
-    quart = per_year.agg(F.percentile(F.col("birth_year"), [0.25, 0.5, 0.75], F.col("_f")).alias("_q"))
-    return moments.crossJoin(quart).select(
-        "n", "mean", "stddev", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"), "max")
+    return profile.numeric_summary(clean_award_rows(lines), "birth_year")
 
 
 BIRTH_YEAR_SUMMARY_SQL = f"""
@@ -310,8 +268,7 @@ FROM ({CLEAN_AWARD_ROWS_SQL}) c WHERE birth_year IS NOT NULL
 
 def lines_per_decade(lines: DataFrame) -> DataFrame:
     """(decade, lines): lines with a name per ceremony decade; decades with no named line show 0."""
-    clean = clean_award_rows(lines).where(F.col("year_edition").isNotNull())
-    return clean.groupBy(decade("year_edition").alias("decade")).agg(F.count("name").alias("lines")) \
+    return profile.bucket_counts(clean_award_rows(lines), "year_edition", "name", count_name="lines") \
         .orderBy("decade")
 
 
@@ -323,7 +280,7 @@ FROM ({CLEAN_AWARD_ROWS_SQL}) c WHERE year_edition IS NOT NULL GROUP BY 1
 
 def first_rows(lines: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` lines with the lowest ``src_row``, as read (a top-n, not a sort of the file)."""
-    return read_award_lines(lines).orderBy("src_row").limit(n)
+    return profile.head_rows(read_award_lines(lines), n)
 
 
 FIRST_ROWS_SQL = f"SELECT * FROM ({READ_AWARD_FILE_SQL}) r ORDER BY src_row LIMIT 5"
