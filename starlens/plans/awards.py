@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import (
-    decade, half_up_units, mapped_value, ratio_half_up, title_year_label, two_line_label,
+    decade, mapped_value, title_year_label, two_line_label,
     year_span_label)
+from starlens.operators.analytics import (
+    consecutive_pairs, extremes, first_per_group, group_stats, share_per_group)
 from starlens.operators.graph import connected_components
 from starlens.operators.joins import star_join
 from starlens.operators.sequence import scan_groups
@@ -78,10 +80,7 @@ def _grouped_ages(star: Star, dims: dict[str, list[str]], keys: list) -> DataFra
 
 def _age_stats(ages: DataFrame, keys: list) -> DataFrame:
     """Count, exact rounded mean, minimum and maximum age per key, from rows weighted by ``_n``."""
-    g = ages.groupBy(*keys).agg(F.sum("_n").alias("known"), F.sum(F.col("age") * F.col("_n")).alias("_sum"),
-                                F.min("age").alias("min_age"), F.max("age").alias("max_age"))
-    return (g.withColumn("_mean_units", half_up_units("_sum", "known", factor=1, scale=1))
-            .withColumn("mean_age", F.col("_mean_units") / F.lit(10.0)))
+    return group_stats(ages, keys, "age", weight="_n")
 
 
 # --------------------------------------------------------------------------- films
@@ -93,10 +92,15 @@ def multi_award_films(star: Star, min_awards: int = 2) -> DataFrame:
     category list is sorted by code point and keeps repeats.
     """
     f = star_join(star, {"film": ["title"], "edition": ["year"], "category": ["category"]})
-    g = f.groupBy("title", "year").agg(F.count("*").alias("awards"),
-                                        _sorted_listagg("category").alias("categories"))
+    # Awards are counted per category first, so a group's buffer holds one
+    # entry per distinct category rather than one per award, however hot the film.
+    per = f.groupBy("title", "year", "category").agg(F.count("*").alias("_n"))
+    g = per.groupBy("title", "year").agg(
+        F.sum("_n").alias("awards"), F.sort_array(F.collect_list(F.struct("category", "_n"))).alias("_c"))
+    categories = F.array_join(F.flatten(F.transform(
+        "_c", lambda c: F.array_repeat(c["category"], c["_n"].cast("int")))), ", ")
     return g.where(F.col("awards") >= min_awards).select(
-        "title", F.col("year").cast("int").alias("year"), "awards", "categories")
+        "title", F.col("year").cast("int").alias("year"), "awards", categories.alias("categories"))
 
 
 MULTI_AWARD_FILMS_SQL = """
@@ -145,22 +149,13 @@ GROUP BY a.film_id
 
 # --------------------------------------------------------------------------- shares
 
-def _total() -> F.Column:
-    return F.sum("_n").alias("total")
-
-
-def _matching(excluded: str) -> F.Column:
-    """Awards whose winner ethnicity is not exactly ``excluded``; a NULL ethnicity does not match."""
-    return F.sum(F.when(F.col("ethnicity") != excluded, F.col("_n")).otherwise(F.lit(0))).alias("matching")
-
 
 def share_by_decade(star: Star, excluded: str = EXCLUDED_ETHNICITY) -> DataFrame:
     """Per decade: awards, awards to winners whose ethnicity is not exactly ``excluded``, and their percentage."""
     per = _per_winner(star, {"edition": ["year"]}, [decade("year").alias("decade")])
     f = _with_winner(per, star, ["ethnicity"])
-    g = f.groupBy("decade").agg(_total(), _matching(excluded))
-    return (g.withColumn("pct", ratio_half_up("matching", "total"))
-            .select("decade", "total", "matching", "pct").orderBy("decade"))
+    g = share_per_group(f, ["decade"], F.col("ethnicity") != excluded, weight="_n")
+    return g.select("decade", "total", "matching", "pct").orderBy("decade")
 
 
 SHARE_BY_DECADE_SQL = """
@@ -179,9 +174,8 @@ def share_by_decade_category(star: Star, excluded: str = EXCLUDED_ETHNICITY) ->
     per = _per_winner(star, {"edition": ["year"], "category": ["category"]},
                       ["category", decade("year").alias("decade")])
     f = _with_winner(per, star, ["ethnicity"])
-    g = f.groupBy("category", "decade").agg(_total(), _matching(excluded))
-    return g.withColumn("pct", ratio_half_up("matching", "total")).select(
-        "category", "decade", "total", "matching", "pct")
+    g = share_per_group(f, ["category", "decade"], F.col("ethnicity") != excluded, weight="_n")
+    return g.select("category", "decade", "total", "matching", "pct")
 
 
 SHARE_BY_DECADE_CATEGORY_SQL = """
@@ -284,11 +278,7 @@ def age_extremes(star: Star, k: int = 5) -> DataFrame:
     """
     ages = _ages(star, {"winner": ["name"], "category": ["category"]}).select(
         "award_id", "name", "category", F.col("year").cast("int").alias("year"), "age")
-    young = ages.orderBy(F.col("age").asc(), F.col("award_id").asc()).limit(k) \
-        .withColumn("kind", F.lit("youngest"))
-    old = ages.orderBy(F.col("age").desc(), F.col("award_id").asc()).limit(k) \
-        .withColumn("kind", F.lit("oldest"))
-    both = young.unionByName(old)
+    both = extremes(ages, "age", k, "award_id", low="youngest", high="oldest")
     return both.orderBy(F.col("kind").desc(), F.col("age").asc(), F.col("award_id").asc()) \
         .select("name", "category", "year", "age", "kind")
 
@@ -351,11 +341,9 @@ def all_win_gaps(star: Star) -> DataFrame:
     One row per award that has a predecessor; two wins in one year give a gap of 0.
     """
     f = star_join(star, {"winner": ["name"], "edition": ["year"]})
-    scanned = scan_groups(f, ["winner_id"], ["year", "award_id"], position="_pos", previous=["year"])
-    return scanned.where(F.col("_pos") > 1).select(
-        "award_id", "winner_id", "name", F.col("previous_year").cast("int").alias("previous_year"),
-        F.col("year").cast("int").alias("year"),
-        (F.col("year") - F.col("previous_year")).cast("int").alias("gap"))
+    pairs = consecutive_pairs(f, ["winner_id"], ["year", "award_id"], "year")
+    return pairs.select("award_id", "winner_id", "name", F.col("previous_year").cast("int").alias("previous_year"),
+                        F.col("year").cast("int").alias("year"), "gap")
 
 
 _GAPS_SQL = """
@@ -483,12 +471,11 @@ def first_match_per_category(star: Star, excluded: str = EXCLUDED_ETHNICITY) ->
     winner dimension joins one row per person and category.
     """
     f = star_join(star, {"edition": ["year"], "category": ["category"]}, ["winner_id"])
-    per = f.groupBy("winner_id", "category_id").agg(
-        F.min(F.struct("year", "award_id", "category")).alias("_m"))
+    per = first_per_group(f, ["winner_id", "category_id"], ["year", "award_id"], ["category"]) \
+        .select("winner_id", "category_id", "_first.*")
     people = star["winner"].select("winner_id", "name", "ethnicity").where(F.col("ethnicity") != excluded)
-    g = per.join(people, "winner_id").groupBy("category_id").agg(
-        F.min(F.struct(F.col("_m.year").alias("year"), F.col("_m.award_id").alias("award_id"),
-                       F.col("_m.category").alias("category"), "name", "ethnicity")).alias("_first"))
+    g = first_per_group(per.join(people, "winner_id"), ["category_id"], ["year", "award_id"],
+                        ["category", "name", "ethnicity"])
     return g.select(F.col("_first.category").alias("category"), F.col("_first.name").alias("name"),
                     F.col("_first.ethnicity").alias("ethnicity"),
                     F.col("_first.year").cast("int").alias("year")).orderBy("year", "category")
