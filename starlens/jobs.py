@@ -186,8 +186,15 @@ def irregular_editions(spark, data_dir):
     return checks.irregular_editions(stored_star(spark, data_dir))
 
 
-def post_load_checks(spark, data_dir):
-    return checks.post_load_checks(stored_star(spark, data_dir))
+def post_load_checks(spark, data_dir, out_dir: str | None = None):
+    """Write the post-load check report as a table and return it read back.
+
+    Raises :class:`~starlens.plans.checks.StarCheckFailed`, naming the
+    report's folder, when orphans or duplicate award keys are found.
+    """
+    path = out_dir or work_dir(spark, "post-load-checks")
+    report, _ = checks.run_post_load_checks(stored_star(spark, data_dir), path)
+    return report
 
 
 def star_constraint_violations(spark, data_dir):

@@ -67,3 +67,14 @@ def test_checks_match_sql(spark, broken_dir, query):
     star = read_star_files(spark, broken_dir)
     sql = getattr(checks, query.upper() + "_SQL")
     assert_same(getattr(checks, query)(star), duck(broken_dir), sql)
+
+
+def test_post_load_checks_write_report_and_flag_failure(spark, broken_dir):
+    star = read_star_files(spark, broken_dir)
+    report_path = os.path.join(tempfile.mkdtemp(prefix="report-"), "checks")
+    with pytest.raises(checks.StarCheckFailed):
+        checks.run_post_load_checks(star, report_path)
+    report = {r.check: r.value for r in spark.read.parquet(report_path).collect()}
+    assert report["duplicate_award_keys"] == 1 and report["award_without_winner"] >= 2
+    _, failed = checks.run_post_load_checks(star, report_path, raise_on_failure=False)
+    assert failed
