@@ -84,9 +84,14 @@ class StarStore:
         done = self.committed_loads()
         return (max(done) + 1) if done else (1 if self.base is not None else 0)
 
-    def read(self, before: int | None = None, with_lineage: bool = False) -> dict[str, DataFrame]:
-        """Base rows plus committed loads (only loads numbered below ``before`` if given)."""
-        loads = [n for n in self.committed_loads() if before is None or n < before]
+    def read(self, before: int | None = None, with_lineage: bool = False,
+             committed: list[int] | None = None) -> dict[str, DataFrame]:
+        """Base rows plus committed loads (only loads numbered below ``before`` if given).
+
+        ``committed`` may pass the commit log already read, to avoid reading it again.
+        """
+        committed = self.committed_loads() if committed is None else committed
+        loads = [n for n in committed if before is None or n < before]
         out = {}
         for t in STAR_TABLES:
             cols = [F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[t]]
@@ -126,7 +131,8 @@ class StarStore:
              .write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(self._path(t)))
         self.spark.createDataFrame([], f"{LOAD_COLUMN} int").write.mode("overwrite").parquet(self._path("_commits"))
 
-    def write_load(self, load_id: int, tables: dict[str, DataFrame], replace_all: bool = False) -> None:
+    def write_load(self, load_id: int, tables: dict[str, DataFrame], replace_all: bool = False,
+                   committed: list[int] | None = None) -> None:
         """Write one load, dimensions before the fact, then record it in the commit log.
 
         With ``replace_all`` every table is dropped and recreated holding only this load.
@@ -145,7 +151,7 @@ class StarStore:
         log = self.spark.createDataFrame([(load_id,)], f"{LOAD_COLUMN} int")
         if replace_all:
             log.write.mode("overwrite").parquet(self._path("_commits"))
-        elif load_id not in self.committed_loads():
+        elif load_id not in (self.committed_loads() if committed is None else committed):
             log.write.mode("append").parquet(self._path("_commits"))
 
 
