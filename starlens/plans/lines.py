@@ -16,7 +16,7 @@ from starlens.functions.columns import (
     MISSING_TOKENS, ORIENTATION_PLACEHOLDER, name_normal_form)
 from starlens.operators.clean import clean_award_lines
 from starlens.operators.rules import (
-    AWARD_LINE_RULES, REASONS, LineRules, line_status, quarantine_lines, valid_lines)
+    AWARD_LINE_RULES, REASONS, LineRules, quarantine_lines, valid_lines)
 from starlens.operators import profile
 from starlens.operators.sequence import exclusive_running_max
 from starlens.sources.award_lines import DATA_COLUMNS, read_award_lines, read_award_lines_with_lineage
@@ -101,12 +101,32 @@ WHERE reason IS NOT NULL
 
 
 def file_load_audit(lines: DataFrame, rules: LineRules = AWARD_LINE_RULES) -> DataFrame:
-    """Per delivered file: lines, accepted lines and rejected lines by reason."""
-    status = line_status(clean_award_lines(read_award_lines_with_lineage(lines)), rules)
-    counts = [F.count_if(F.col("reason") == r).alias(r) for r in REASONS]
-    return status.groupBy("src_file").agg(
-        F.min("received_at").alias("received_at"), F.count("*").alias("lines"),
-        F.count_if(F.col("reason").isNull()).alias("valid"), *counts)
+    """Per delivered file: lines, accepted lines and rejected lines by reason.
+
+    One scan: lines are counted per (file, first broken rule, business key)
+    with the first ``src_row`` of each; a key's first line over all files is
+    found by a partial aggregation, joined back (at most one row per key and
+    file, so a key repeated in every file stays a small join), and the
+    counts are summed per file. No line-sized join is needed.
+    """
+    clean = clean_award_lines(read_award_lines_with_lineage(lines))
+    key = list(rules.key)
+    tagged = clean.select("src_file", "received_at", rules.order, *key, rules.first_broken().alias("rule"))
+    per = tagged.groupBy("src_file", "rule", *key).agg(
+        F.count("*").alias("_c"), F.min(rules.order).alias("_m"), F.min("received_at").alias("_r"))
+    passing = per.where(F.col("rule").isNull())
+    firsts = passing.groupBy(*key).agg(F.min("_m").alias("_first"))
+    kept = passing.join(firsts, key).where(F.col("_m") == F.col("_first")).select(
+        "src_file", F.lit(1).cast("long").alias("_kept"))
+    stats = per.groupBy("src_file").agg(
+        F.min("_r").alias("received_at"), F.sum("_c").alias("lines"),
+        F.sum(F.when(F.col("rule").isNull(), F.col("_c")).otherwise(0)).alias("_passing"),
+        *[F.sum(F.when(F.col("rule") == r, F.col("_c")).otherwise(0)).alias(r)
+          for r in REASONS if r != "duplicate_key"])
+    valid = kept.groupBy("src_file").agg(F.sum("_kept").alias("valid"))
+    out = stats.join(valid, "src_file", "left").fillna(0, ["valid"])
+    return out.select("src_file", "received_at", "lines", "valid", *[r for r in REASONS if r != "duplicate_key"],
+                      (F.col("_passing") - F.col("valid")).alias("duplicate_key"))
 
 
 FILE_LOAD_AUDIT_SQL = f"""
