@@ -22,21 +22,22 @@ from starlens.session import pin
 
 
 def connected_components(memberships: DataFrame, node: str, group: Sequence[str],
-                         component: str = "component", size: str | None = "size") -> DataFrame:
-    """(node, component[, size]) where component is the smallest node id reachable through shared groups."""
+                         component: str = "component", size: str | None = "size",
+                         steps_per_round: int = 1) -> DataFrame:
+    """(node, component[, size]) where component is the smallest node id reachable through shared groups.
+
+    Each round runs ``steps_per_round`` propagation steps before pinning the
+    labels, trading a slightly longer plan for fewer checkpoints.
+    """
     group = list(group)
     m = pin(memberships.select(node, *group).where(F.col(node).isNotNull()).dropDuplicates([node, *group]))
     labels = pin(m.select(node).distinct().withColumn("_label", F.col(node)))
     total = _label_sum(labels)
     while True:
-        g_label = m.join(labels, node).groupBy(*group).agg(F.min("_label").alias("_g"))
-        reached = m.join(g_label, group).groupBy(node).agg(F.min("_g").alias("_r"))
-        step = labels.join(reached, node, "left").select(
-            node, F.least(F.col("_label"), F.coalesce(F.col("_r"), F.col("_label"))).alias("_label"))
-        parent = step.select(F.col(node).alias("_p"), F.col("_label").alias("_pl"))
-        jumped = step.join(parent, step["_label"] == parent["_p"], "left").select(
-            node, F.least(F.col("_label"), F.coalesce(F.col("_pl"), F.col("_label"))).alias("_label"))
-        labels = pin(jumped)
+        step = labels
+        for _ in range(steps_per_round):
+            step = _propagate(m, step, node, group)
+        labels = pin(step)
         # A label can only go down, so an unchanged sum means no label changed.
         new_total = _label_sum(labels)
         if new_total == total:
@@ -50,5 +51,16 @@ def connected_components(memberships: DataFrame, node: str, group: Sequence[str]
     return out.select(node, component)
 
 
+def _propagate(m: DataFrame, labels: DataFrame, node: str, group: list[str]) -> DataFrame:
+    """One step: node -> group minimum -> node minimum, then one pointer jump."""
+    g_label = m.join(labels, node).groupBy(*group).agg(F.min("_label").alias("_g"))
+    reached = m.join(g_label, group).groupBy(node).agg(F.min("_g").alias("_r"))
+    step = labels.join(reached, node, "left").select(
+        node, F.least(F.col("_label"), F.coalesce(F.col("_r"), F.col("_label"))).alias("_label"))
+    parent = step.select(F.col(node).alias("_p"), F.col("_label").alias("_pl"))
+    return step.join(parent, step["_label"] == parent["_p"], "left").select(
+        node, F.least(F.col("_label"), F.coalesce(F.col("_pl"), F.col("_label"))).alias("_label"))
+
+
 def _label_sum(labels: DataFrame):
     return labels.agg(F.sum(F.col("_label").cast("decimal(38,0)"))).first()[0]
