@@ -14,10 +14,14 @@ from starlens import jobs
 from starlens.session import build_session
 
 
+# Readers with the job signature that return inputs rather than results.
+READERS = ("award_lines", "stored_star")
+
+
 def available_jobs() -> list[str]:
     return sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
-                  if f.__module__ == jobs.__name__ and list(inspect.signature(f).parameters)[:2]
-                  == ["spark", "data_dir"])
+                  if f.__module__ == jobs.__name__ and n not in READERS
+                  and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"])
 
 
 def main(argv=None) -> None:
