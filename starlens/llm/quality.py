@@ -56,7 +56,8 @@ def train_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     all ratios are zero.
     """
     chosen = trusted.where("doc_id IS NOT NULL").select("doc_id").distinct().withColumn("is_trusted", F.lit(1))
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
+    # Labels grow with the corpus, so the join is planned for large ones at every size.
+    marked = docs.select("doc_id", "text").join(chosen.hint("merge"), "doc_id", "left")
     grams = with_ngrams(marked, F.col("text")).select("is_trusted", F.explode(F.concat("ones", "twos")).alias("gram"))
     rows = (grams.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
             .agg(F.count("*").alias("n"), F.count("is_trusted").alias("k")).collect())
