@@ -26,7 +26,7 @@ from starlens.llm.pieces import split_pieces
 
 #: How text is split before pairs are merged; tokens never cross these matches.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BUCKETS = 64
 #: ``content``: pieces on the way out, the ids of each on the way back. ``sizes``: positions of each piece.
 #: One row of each block, with bucket -1, lists its documents and where their pieces end.
@@ -64,9 +64,16 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The runs of ``values`` that begin at ``starts``, one after another."""
-    ends = np.cumsum(lengths)
-    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+    """The runs of ``values`` that begin at ``starts``, one after another.
+
+    Works through some hundred thousand runs at a time, so that its own numbers take little memory.
+    """
+    out = [values[:0]]
+    for at in range(0, len(starts), 1 << 18):
+        size = lengths[at:at + (1 << 18)]
+        ends = np.cumsum(size)
+        out.append(values[np.repeat(starts[at:at + (1 << 18)] - ends + size, size) + np.arange(ends[-1])])
+    return np.concatenate(out)
 
 
 def _explode(docs: DataFrame, buckets: int) -> DataFrame:
@@ -149,9 +156,9 @@ def _assemble(rows: pd.DataFrame, token_bytes: np.ndarray, token_starts: np.ndar
         places = sums - np.repeat(sums[firsts] - gaps[firsts], sizes)
         starts[places] = np.repeat(np.cumsum(own) - own + size, sizes)
         lengths[places] = np.repeat(own, sizes)
-        ids.append(unpack_numbers(row.ids))
+        ids.append(unpack_numbers(row.ids).astype(np.uint32))
         size += len(ids[-1])
-    tokens = gather(np.concatenate([*ids, np.zeros(0, np.int64)]), starts, lengths)
+    tokens = gather(np.concatenate([*ids, np.zeros(0, np.uint32)]), starts, lengths)
     widths = np.diff(token_starts)[tokens]
     text = gather(token_bytes, token_starts[tokens], widths)
     token_ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], ends])]

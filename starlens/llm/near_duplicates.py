@@ -2,7 +2,8 @@
 
 1. Each text becomes a set of runs of five words. Texts with equal sets form one group, of which one
    document goes on, so thousands of exact copies cost as much as one text.
-2. Sketches are cut into bands. Documents that agree in a band share a bucket and are candidates.
+2. Sketches are cut into bands. Documents that agree in a band share a bucket, and those that share
+   SHARED_BANDS buckets are candidates.
 3. In each bucket one document, the head, is compared with the others by the Jaccard similarity
    of their whole sets. That takes as many comparisons as there are documents. Links join classes.
 4. Buckets that still hold several classes get other heads. Once the pairs left between classes are
@@ -21,14 +22,17 @@ from pyspark.sql import functions as F
 
 from starlens.llm.hashing import in_parts, mix, word_hashes, word_runs
 from starlens.llm.prob_minhash import band_keys, sketch_sets
+from starlens.llm.tables import stored
 from starlens.operators.graph import connected_components
 from starlens.session import pin
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: With 26 bands of 5 registers, a pair at similarity 0.8 shares no band once in 30,000 times.
+#: With 26 bands of 5 registers, a pair at similarity 0.8 shares under two bands once in 2,000 times, and a
+#: pair at 0.85 once in 60,000. Texts with a long passage in common seldom share two.
 BANDS, ROWS = 26, 5
-HEAD_ROUNDS = 3
+SHARED_BANDS = 2
+HEAD_ROUNDS = 2
 
 
 def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,8 +129,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         heads = heads.select("bucket", F.col("doc_id").alias("hub"), F.col("class").alias("hub_class"), F.col("n").alias("hub_n"))
         near = F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
         apart = F.col("class") > F.col("hub_class") if last else F.col("class") != F.col("hub_class")
-        pairs = held.join(pin(heads) if not last else heads, "bucket").where(near & apart).select("hub", "doc_id").distinct()
-        found = _links(pairs, sets, similarity)
+        pairs = (held.join(heads if last else pin(heads), "bucket").where(near & apart).groupBy("hub", "doc_id")
+                 .agg(F.count("*").alias("shared")).where(F.col("shared") >= SHARED_BANDS).select("hub", "doc_id"))
+        found = _links(stored(pairs, "candidates"), sets, similarity)
         links = found if links is None else links.unionByName(found)
         classes = _classes(links)
         if last:

@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 split_pieces = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 #: Pieces that a worker remembers; past this it forgets them all and starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
