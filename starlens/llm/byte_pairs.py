@@ -26,11 +26,12 @@ from starlens.llm.pieces import split_pieces
 
 #: How text is split before pairs are merged; tokens never cross these matches.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 BUCKETS = 64
-#: ``content``: pieces on the way out, the ids of each on the way back. ``sizes``: positions of each piece.
+#: ``content`` and ``lengths``: the pieces, one after another, and their characters on the way out; their ids and the
+#: number of these on the way back. ``sizes`` and ``gaps``: how many positions each piece has, and where.
 #: One row of each block, with bucket -1, lists its documents and where their pieces end.
-ENTRY = "block long, bucket int, content array<string>, ids binary, lengths binary, sizes binary, gaps binary, docs array<long>, ends array<long>"
+ENTRY = "block long, bucket int, content binary, lengths binary, sizes binary, gaps binary, docs array<long>, ends array<long>"
 COLUMNS = [c.split()[0] for c in ENTRY.split(", ")]
 
 
@@ -90,7 +91,7 @@ def _explode(docs: DataFrame, buckets: int) -> DataFrame:
                         numbers[new] = len(numbers)
                     stream.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
                     ends.append(len(pieces))
-                yield pd.DataFrame([(block, -1, None, None, None, None, None, list(batch["doc_id"].iloc[part]),
+                yield pd.DataFrame([(block, -1, None, None, None, None, list(batch["doc_id"].iloc[part]),
                                      np.cumsum(ends))], columns=COLUMNS)
                 yield pd.DataFrame(_entries(block, numbers, np.concatenate(stream), buckets), columns=COLUMNS)
                 block += 1
@@ -114,7 +115,9 @@ def _entries(block: int, numbers: dict[str, int], stream: np.ndarray, buckets: i
     at = np.concatenate([firsts, [len(stream)]])
     for k, (a, b) in enumerate(zip(edges, edges[1:])):
         if b > a:
-            yield (block, k, list(pieces[order[a:b]]), None, None, pack_numbers(sizes[a:b]),
+            own = pieces[order[a:b]]
+            yield (block, k, "".join(own).encode(), pack_numbers(np.fromiter(map(len, own), np.int64, len(own))),
+                   pack_numbers(sizes[a:b]),
                    pack_numbers(gaps[at[a]:at[b]]), None, None)
 
 
@@ -130,14 +133,15 @@ def _encode(entries: DataFrame, definition: str, buckets: int) -> DataFrame:
             for row in batch.itertuples(index=False):
                 if row.bucket != bucket:
                     bucket, known = row.bucket, {}
-                ids = lengths = None
                 if row.content is not None:
-                    for piece in set(row.content).difference(known):
+                    text, ends = row.content.decode(), np.cumsum(unpack_numbers(row.lengths)).tolist()
+                    pieces = [text[a:b] for a, b in zip([0, *ends], ends)]
+                    for piece in set(pieces).difference(known):
                         known[piece] = encoding.encode_ordinary(piece)
-                    found = [known[p] for p in row.content]
-                    lengths = pack_numbers(np.fromiter(map(len, found), np.int64, len(found)))
-                    ids = pack_numbers(np.array([i for one in found for i in one], np.int64))
-                yield pd.DataFrame([row._replace(content=None, ids=ids, lengths=lengths)], columns=COLUMNS)
+                    found = [known[p] for p in pieces]
+                    row = row._replace(content=pack_numbers(np.array([i for one in found for i in one], np.int64)),
+                                       lengths=pack_numbers(np.fromiter(map(len, found), np.int64, len(found))))
+                yield pd.DataFrame([row], columns=COLUMNS)
 
     return entries.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInPandas(encode, ENTRY)
 
@@ -156,7 +160,7 @@ def _assemble(rows: pd.DataFrame, token_bytes: np.ndarray, token_starts: np.ndar
         places = sums - np.repeat(sums[firsts] - gaps[firsts], sizes)
         starts[places] = np.repeat(np.cumsum(own) - own + size, sizes)
         lengths[places] = np.repeat(own, sizes)
-        ids.append(unpack_numbers(row.ids).astype(np.uint32))
+        ids.append(unpack_numbers(row.content).astype(np.uint32))
         size += len(ids[-1])
     tokens = gather(np.concatenate([*ids, np.zeros(0, np.uint32)]), starts, lengths)
     widths = np.diff(token_starts)[tokens]

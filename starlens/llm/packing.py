@@ -96,10 +96,23 @@ def pack(parts: Iterator[Part], capacity: int = CAPACITY) -> Iterator[list[Part]
     yield from pack_group(waiting, capacity)
 
 
+def _plain(text: str) -> str:
+    """The text in lower case where that can't change its ids, so that more pieces are equal.
+
+    The tokenizer lowers case itself. Special strings must keep theirs, and beyond Latin-1 it may
+    treat a letter differently.
+    """
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text if "<|" in text else text.lower()
+
+
 def pack_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, end: int = END) -> DataFrame:
     """One row per piece of a document in a sequence: where it lies in both, and its token ids.
 
-    ``definition`` is the text of a tokenizer's JSON file. A document is its ids and then ``end``; null
+    ``definition`` is the text of the JSON file of a tokenizer that ignores case. A document is its ids and then ``end``; null
     and empty texts are just ``end``. ``ids`` holds little-endian 32-bit numbers. Rows without an id
     and repeated rows are packed like any other. Other columns are ignored.
     """
@@ -115,7 +128,7 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = CAPACITY, e
         for batch in batches:
             ids, texts = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"].fillna("")
             for part in in_parts(list(texts)):
-                pieces = [split_pieces(t) for t in texts.iloc[part]]
+                pieces = [split_pieces(_plain(t)) for t in texts.iloc[part]]
                 memory.learn(pieces)
                 for doc, found in zip(ids.iloc[part], pieces):
                     tokens = b"".join(map(memory.__getitem__, found)) + last

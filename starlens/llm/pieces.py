@@ -1,8 +1,8 @@
 """Encodes texts piece by piece, so that each worker encodes a frequent piece once.
 
-A piece is a run of white space with the text that follows it. Byte-pair tokenizers of this kind
-never join text across the start of a white-space run, so the tokens of a text are those of its
-pieces in order.
+A piece is a run of white space with the text that follows it, and a word is a piece without the digits or
+punctuation after it. Byte-pair tokenizers of this kind never join text across the start of a
+white-space run or the end of a run of letters, so the tokens of a text are those of its pieces in order.
 """
 
 from __future__ import annotations
@@ -13,7 +13,11 @@ from collections.abc import Callable, Iterable
 
 #: White space as the Unicode standard defines it, and as the tokenizers see it.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-split_pieces = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
+#: Common letters, after which a piece ends if an ASCII digit or punctuation follows. The capital i with a dot
+#: (U+0130) is left out, as its lower case ends in a mark that joins with punctuation.
+_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f"
+split_pieces = re.compile(
+    f"[{_SPACE}]*+[{_LETTERS}]++(?=[!-@\\[-`{{-~])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 #: Pieces that a worker remembers; past this it forgets them all and starts anew.
 REMEMBERED = 500_000
 
