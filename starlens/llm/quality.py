@@ -52,8 +52,8 @@ def train_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     """Per hash bucket, log(probability in trusted documents / probability in all documents).
 
     ``docs`` has ``doc_id`` and ``text``; ``trusted`` has the ``doc_id`` of trusted documents, where
-    repeats and nulls are ignored. Both counts get one added per bucket. Without trusted documents
-    all ratios are zero.
+    repeats and nulls are ignored. Each bucket gets one n-gram more, trusted as often as the average,
+    so a bucket never seen has ratio zero. Without trusted documents all ratios are zero.
     """
     chosen = trusted.where("doc_id IS NOT NULL").select("doc_id").distinct().withColumn("is_trusted", F.lit(1))
     # Labels grow with the corpus, so the join is planned for large ones at every size.
@@ -61,14 +61,13 @@ def train_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) ->
     grams = with_ngrams(marked, F.col("text")).select("is_trusted", F.explode(F.concat("ones", "twos")).alias("gram"))
     rows = (grams.groupBy(F.pmod("gram", F.lit(buckets)).alias("bucket"))
             .agg(F.count("*").alias("n"), F.count("is_trusted").alias("k")).collect())
-    every, good = [1] * buckets, [1] * buckets
+    every, good = [0] * buckets, [0] * buckets
     for r in rows:
-        every[r.bucket] += r.n
-        good[r.bucket] += r.k
-    if sum(good) == buckets:
+        every[r.bucket], good[r.bucket] = r.n, r.k
+    if not any(good):
         return [0.0] * buckets
-    shift = math.log(sum(every) / sum(good))
-    return [math.log(g / e) + shift for g, e in zip(good, every)]
+    share = sum(good) / sum(every)
+    return [math.log((g + share) / (share * (e + 1))) for g, e in zip(good, every)]
 
 
 def with_repeated_words(docs: DataFrame) -> DataFrame:
