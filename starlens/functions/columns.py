@@ -24,9 +24,9 @@ MISSING_TOKENS = (
 ORIENTATION_PLACEHOLDER = "Na"
 
 # A year written as an optional minus, digits, and an optional point followed by zeros.
-_INT_TEXT = r"^(-?[0-9]+)(\.0+)?$"
+_INT_TEXT = r"^(-?[0-9]+)(\.0+)?\z"
 # A date written year-month-day with a four-digit year.
-_YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
 def col_(c: str | Column) -> Column:

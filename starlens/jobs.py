@@ -187,13 +187,12 @@ def irregular_editions(spark, data_dir):
 
 
 def post_load_checks(spark, data_dir, out_dir: str | None = None):
-    """Write the post-load check report as a table and return it read back.
+    """Write the post-load check report as a table and return it read back, whatever it found.
 
-    Raises :class:`~starlens.plans.checks.StarCheckFailed`, naming the
-    report's folder, when orphans or duplicate award keys are found.
+    A flag beside the report says whether there are orphans or duplicate award keys.
     """
     path = out_dir or work_dir(spark, "post-load-checks")
-    report, _ = checks.run_post_load_checks(stored_star(spark, data_dir), path)
+    report, _ = checks.run_post_load_checks(stored_star(spark, data_dir), path, raise_on_failure=False)
     return report
 
 

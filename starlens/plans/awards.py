@@ -131,12 +131,16 @@ LIMIT 15
 
 
 def film_award_totals(star: Star) -> DataFrame:
-    """Awards per film over all ceremonies, with the number and span of its years."""
-    f = star_join(star, {"film": ["title"], "edition": ["year"]})
-    return f.groupBy("film_id").agg(
-        F.min("title").alias("title"), F.count("*").alias("awards"),
-        F.count_distinct("year").alias("editions"),
+    """Awards per film over all ceremonies, with the number and span of its years.
+
+    Awards are reduced per film before the title is joined, so a film with many awards joins as one row.
+    """
+    per_film = star_join(star, {"edition": ["year"]}, ["film_id"]).groupBy("film_id").agg(
+        F.count("*").alias("awards"), F.count_distinct("year").alias("editions"),
         F.min("year").cast("int").alias("first_year"), F.max("year").cast("int").alias("last_year"))
+    titles = star["film"].groupBy("film_id").agg(F.min("title").alias("title"), F.count("*").alias("_rows"))
+    return per_film.join(titles, "film_id").select(
+        "film_id", "title", (F.col("awards") * F.col("_rows")).alias("awards"), "editions", "first_year", "last_year")
 
 
 FILM_AWARD_TOTALS_SQL = """
@@ -310,12 +314,14 @@ def age_trend_by_category(star: Star) -> DataFrame:
         .withColumn("age", F.col("age").cast("double"))
     g = ages.groupBy("category").agg(
         F.count("*").alias("n"), F.var_pop("year").alias("_vx"), F.var_pop("age").alias("_vy"),
-        F.covar_pop("year", "age").alias("_cxy"), F.avg("year").alias("_mx"), F.avg("age").alias("_my"))
-    g = g.where(F.col("_vx") > 0)
+        F.covar_pop("year", "age").alias("_cxy"), F.avg("year").alias("_mx"), F.avg("age").alias("_my"),
+        (F.min("year") < F.max("year")).alias("_years"), (F.min("age") < F.max("age")).alias("_ages"))
+    # Merged partial variances of equal values can differ slightly from zero, so the ranges decide.
+    g = g.where("_years")
     slope = F.col("_cxy") / F.col("_vx")
     return g.select(
         "category", "n", slope.alias("slope"), (F.col("_my") - slope * F.col("_mx")).alias("intercept"),
-        F.when(F.col("_vy") > 0, F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
+        F.when(F.col("_ages"), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
         .alias("r2"))
 
 

@@ -64,8 +64,10 @@ def orphan_counts(star: Star) -> DataFrame:
         parents = star[dim].select(key)
         if dim in ("edition", "category"):
             parents = bounded_broadcast(parents)
-        orphans = check_foreign_key(star["award"].select(fk), parents, fk, key)
-        parts.append(orphans.agg(F.count("*").alias("orphans")).select(F.lit(name).alias("check_name"),
+        # Counted per id first, so that an id with many awards is one row of the join.
+        uses = star["award"].groupBy(fk).agg(F.count("*").alias("uses"))
+        orphans = check_foreign_key(uses, parents, fk, key)
+        parts.append(orphans.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("orphans")).select(F.lit(name).alias("check_name"),
                                                                         "orphans"))
     out = parts[0]
     for p in parts[1:]:
@@ -247,12 +249,14 @@ class StarCheckFailed(RuntimeError):
 def run_post_load_checks(star: Star, report_path: str, expected: int = EXPECTED_AWARDS_PER_EDITION,
                          raise_on_failure: bool = True) -> tuple[DataFrame, bool]:
     """Write the check report as a table, read it back and flag the run as failed on
-    orphans or duplicate award keys."""
+    orphans or duplicate award keys. The flag is stored beside the report, as ``<report_path>-failed``."""
     post_load_checks(star, expected).write.mode("overwrite").parquet(report_path)
     report = star["award"].sparkSession.read.parquet(report_path)
     failing = ["award_without_winner", "award_without_film", "award_without_category",
                "award_without_edition", "duplicate_award_keys"]
     bad = report.where(F.col("check").isin(failing) & (F.col("value") != 0)).count()
+    flag = report.sparkSession.createDataFrame([(bool(bad),)], "failed boolean")
+    flag.coalesce(1).write.mode("overwrite").parquet(f"{os.fspath(report_path)}-failed")
     if bad and raise_on_failure:
         raise StarCheckFailed(f"{bad} integrity checks failed; report at {os.fspath(report_path)}")
     return report, bool(bad)

@@ -2,13 +2,14 @@
 
 The star is a mapping from table name to DataFrame. A delivered star is one
 Parquet file or folder per table. A star that this library writes is a
-:class:`StarStore`: each table partitioned by ``load_id``, plus a commit log
-that makes a load visible only once all of its tables are written.
+:class:`StarStore`, whose commit log makes a load visible only once all of its
+tables are written.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,16 +55,18 @@ def read_star_files(spark: SparkSession, directory: str, suffix: str = ".parquet
     return {t: spark.read.parquet(os.path.join(directory, t + suffix)) for t in STAR_TABLES}
 
 
+ATTEMPT_COLUMN = "attempt"
+_COMMITS = f"{LOAD_COLUMN} int, {ATTEMPT_COLUMN} string, generation int, position int"
+
+
 class StarStore:
     """A star on storage: an optional read-only base star plus numbered loads.
 
-    Each table lives in ``<directory>/<table>``, partitioned by ``load_id``.
-    A load is visible only after its number is recorded in the commit log
-    (``<directory>/_commits``), which is written after all of its tables. A
-    load that stopped half way is therefore invisible, and rerunning it
-    rewrites exactly its own partitions (dynamic partition overwrite), so no
-    row is added twice. ``base`` is a delivered star that is read but never
-    written, such as the output of an earlier system.
+    Each attempt at a load writes its rows to partitions of its own in ``<directory>/<table>``. The load
+    becomes visible when one line naming the attempt is added to the commit log (``<directory>/_commits``),
+    after all tables are written. What a stopped attempt wrote is never read, whichever load comes next.
+    A rebuild starts a new generation in the same log; until its line is there, readers see the old star.
+    ``base`` is a delivered star that is read but never written, such as the output of an earlier system.
     """
 
     def __init__(self, spark: SparkSession, directory: str, base: dict[str, DataFrame] | None = None):
@@ -74,85 +77,80 @@ class StarStore:
     def _path(self, name: str) -> str:
         return os.path.join(self.directory, name)
 
-    def committed_loads(self) -> list[int]:
+    def _commits(self) -> DataFrame:
+        """The log lines that count: the latest of each load in the latest generation."""
         path = self._path("_commits")
         if not path_exists(self.spark, path):
-            return []
-        return sorted(int(r[0]) for r in self.spark.read.parquet(path).select(LOAD_COLUMN).collect())
+            return self.spark.createDataFrame([], _COMMITS)
+        log = self.spark.read.schema(_COMMITS).parquet(path)
+        last = log.groupBy("generation", LOAD_COLUMN).agg(
+            F.max_by(ATTEMPT_COLUMN, "position").alias(ATTEMPT_COLUMN), F.max("position").alias("position"))
+        newest = log.agg(F.max("generation").alias("generation"))
+        return last.join(F.broadcast(newest), "generation")
+
+    def committed_loads(self) -> list[int]:
+        return sorted(r[0] for r in self._commits().select(LOAD_COLUMN).collect())
 
     def next_load(self) -> int:
-        done = self.committed_loads()
-        return (max(done) + 1) if done else (1 if self.base is not None else 0)
+        last = self._commits().agg(F.max(LOAD_COLUMN)).first()[0]
+        return last + 1 if last is not None else (1 if self.base is not None else 0)
 
     def read(self, before: int | None = None, with_lineage: bool = False,
              committed: list[int] | None = None) -> dict[str, DataFrame]:
         """Base rows plus committed loads (only loads numbered below ``before`` if given).
 
-        ``committed`` may pass the commit log already read, to avoid reading it again.
+        ``committed`` may pass the loads that count, if already known.
         """
-        committed = self.committed_loads() if committed is None else committed
-        loads = [n for n in committed if before is None or n < before]
+        rows = self._commits().select(LOAD_COLUMN, ATTEMPT_COLUMN).collect()
+        attempts = [r[1] for r in rows if (before is None or r[0] < before) and (committed is None or r[0] in committed)]
         out = {}
         for t in STAR_TABLES:
-            cols = [F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[t]]
-            if with_lineage and t == "award":
-                cols.append(F.col("src_row").cast("long"))
+            schema = self._schema(t, with_lineage)
+            cols = [F.col(f.name).cast(f.dataType) for f in schema]
             parts = []
             if self.base is not None:
                 b = self.base[t]
-                if with_lineage and t == "award" and "src_row" not in b.columns:
+                if "src_row" in schema.names and "src_row" not in b.columns:
                     b = b.withColumn("src_row", F.lit(None).cast("long"))
                 parts.append(b.select(*cols))
-            path = self._path(t)
-            if loads and path_exists(self.spark, path):
-                stored_schema = T.StructType(STAR_SCHEMAS[t].fields
-                                             + ([T.StructField("src_row", T.LongType())] if t == "award" else [])
-                                             + [T.StructField(LOAD_COLUMN, T.IntegerType())])
-                stored = self.spark.read.schema(stored_schema).parquet(path)
-                parts.append(stored.where(F.col(LOAD_COLUMN).isin(loads)).select(*cols))
-            if not parts:
-                schema = STAR_SCHEMAS[t]
-                if with_lineage and t == "award":
-                    schema = T.StructType(schema.fields + [T.StructField("src_row", T.LongType())])
-                parts.append(self.spark.createDataFrame([], schema))
-            df = parts[0]
+            if attempts and path_exists(self.spark, self._path(t)):
+                stored = self.spark.read.schema(T.StructType(
+                    self._schema(t, True).fields + [T.StructField(ATTEMPT_COLUMN, T.StringType())])).parquet(self._path(t))
+                parts.append(stored.where(F.col(ATTEMPT_COLUMN).isin(attempts)).select(*cols))
+            df = parts[0] if parts else self.spark.createDataFrame([], schema)
             for p in parts[1:]:
                 df = df.unionByName(p)
             out[t] = df
         return out
 
-    def reset(self) -> None:
-        """Drop every table and recreate it empty, the fact first; the commit log starts over."""
-        for t in ("award",) + DIMENSIONS:
-            schema = STAR_SCHEMAS[t]
-            if t == "award":
-                schema = T.StructType(schema.fields + [T.StructField("src_row", T.LongType())])
-            (self.spark.createDataFrame([], schema).withColumn(LOAD_COLUMN, F.lit(0))
-             .write.mode("overwrite").partitionBy(LOAD_COLUMN).parquet(self._path(t)))
-        self.spark.createDataFrame([], f"{LOAD_COLUMN} int").write.mode("overwrite").parquet(self._path("_commits"))
+    @staticmethod
+    def _schema(table: str, with_lineage: bool) -> T.StructType:
+        """The columns of a table; with lineage, awards also name the line they came from."""
+        extra = [T.StructField("src_row", T.LongType())] if with_lineage and table == "award" else []
+        return T.StructType(STAR_SCHEMAS[table].fields + extra)
+
+    def write_tables(self, tables: dict[str, DataFrame]) -> str:
+        """Write the rows of one attempt, dimensions before the fact, and return its name."""
+        attempt = uuid.uuid4().hex
+        for t in DIMENSIONS + ("award",):
+            if t in tables:
+                schema = self._schema(t, "src_row" in tables[t].columns)
+                df = tables[t].select(*[F.col(f.name).cast(f.dataType) for f in schema])
+                (df.withColumn(ATTEMPT_COLUMN, F.lit(attempt)).write.mode("append")
+                 .partitionBy(ATTEMPT_COLUMN).parquet(self._path(t)))
+        return attempt
 
     def write_load(self, load_id: int, tables: dict[str, DataFrame], replace_all: bool = False,
                    committed: list[int] | None = None) -> None:
-        """Write one load, dimensions before the fact, then record it in the commit log.
+        """Write one load and record it in the commit log; a load written again takes its old place.
 
-        With ``replace_all`` every table is dropped and recreated holding only this load.
+        With ``replace_all`` the star then holds only this load.
         """
-        for t in DIMENSIONS + ("award",):
-            if t not in tables:
-                continue
-            cols = [F.col(f.name).cast(f.dataType) for f in STAR_SCHEMAS[t]]
-            if t == "award" and "src_row" in tables[t].columns:
-                cols.append(F.col("src_row").cast("long"))
-            df = tables[t].select(*cols).withColumn(LOAD_COLUMN, F.lit(load_id))
-            w = df.write.mode("overwrite").partitionBy(LOAD_COLUMN)
-            if not replace_all:
-                w = w.option("partitionOverwriteMode", "dynamic")
-            w.parquet(self._path(t))
-        log = self.spark.createDataFrame([(load_id,)], f"{LOAD_COLUMN} int")
-        if replace_all:
-            log.write.mode("overwrite").parquet(self._path("_commits"))
-        elif load_id not in (self.committed_loads() if committed is None else committed):
-            log.write.mode("append").parquet(self._path("_commits"))
+        attempt = self.write_tables(tables)
+        last = self._commits().agg(F.max("generation"), F.max("position")).first()
+        generation, position = (-1 if x is None else x for x in last)
+        line = (load_id, attempt, max(generation, 0) + (replace_all and generation >= 0), position + 1)
+        self.spark.createDataFrame([line], _COMMITS).coalesce(1).write.mode("append").parquet(self._path("_commits"))
 
 
 def register_star_views(star: dict[str, DataFrame]) -> None:
@@ -161,12 +159,6 @@ def register_star_views(star: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def key_map(star: dict[str, DataFrame], dimension: str) -> DataFrame:
-    """(natural key, surrogate id) of a stored dimension, as a two-column DataFrame."""
-    sid, nk = DIMENSION_KEYS[dimension]
-    return star[dimension].select(nk, sid)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the path's own file system (local, HDFS or object store)."""
     jvm = spark.sparkContext._jvm

@@ -11,6 +11,8 @@ import tempfile
 
 import pytest
 
+from starlens.functions.columns import int_from_text
+from starlens.plans import awards as award_plans
 from starlens.plans import checks
 from starlens.sources.star_tables import read_star_files
 from tests.oracle import assert_same, duck
@@ -78,3 +80,21 @@ def test_post_load_checks_write_report_and_flag_failure(spark, broken_dir):
     assert report["duplicate_award_keys"] == 1 and report["award_without_winner"] >= 2
     _, failed = checks.run_post_load_checks(star, report_path, raise_on_failure=False)
     assert failed
+
+
+def test_age_trend_skips_categories_of_one_year_and_equal_ages_have_no_fit(spark):
+    """Ages are made up; several partitions make Spark merge partial variances."""
+    years = spark.createDataFrame([(1, 2005), (2, 2006)], "edition_id long, year int")
+    people = spark.range(1, 1001, 1, 7).selectExpr(
+        "id AS winner_id", "string(id) AS name", "CAST(IF(id <= 500, 1940 + id % 37, 1965 + id % 2) AS int) AS birth_year")
+    awards = people.selectExpr("winner_id AS award_id", "winner_id", "1L AS film_id", "IF(winner_id <= 500, 1L, 2L) AS category_id",
+                               "IF(winner_id <= 500, 1L, 1 + winner_id % 2) AS edition_id")
+    star = {"award": awards, "winner": people, "edition": years,
+            "category": spark.createDataFrame([(1, "One year"), (2, "Equal ages")], "category_id long, category string")}
+    rows = award_plans.age_trend_by_category(star).collect()
+    assert [(r.category, r.n, r.r2) for r in rows] == [("Equal ages", 500, None)]
+
+
+def test_year_with_a_line_break_is_not_a_year(spark):
+    texts = spark.createDataFrame([("1950\n",), ("1950",), ("1950.0\n",)], "t string")
+    assert [r[0] for r in texts.select(int_from_text("t")).collect()] == [None, 1950, None]

@@ -1,10 +1,7 @@
 """Laws of the loads: dense ids, rerun gives the same tables, restart after a stop, all-or-nothing."""
 
-import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from starlens.jobs import award_lines, stored_star
 from starlens.plans import loading
 from starlens.sources.star_tables import StarStore
@@ -35,13 +32,9 @@ def test_restart_after_a_stopped_append(spark, small_dir):
     loading.append_batch(lines, whole)
 
     stopped = StarStore(spark, tempfile.mkdtemp(prefix="append-stopped-"), base=base)
-    load_id = stopped.next_load()
-    planned = loading.plan_append(lines, stopped.read(before=load_id))
-    # simulate a stop after the dimensions were written but before the fact and the commit
-    for t in ("edition", "category", "film"):
-        (planned[t].withColumn("load_id", F.lit(load_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("load_id")
-         .parquet(os.path.join(stopped.directory, t)))
+    planned = loading.plan_append(lines, stopped.read())
+    # a stop after the dimensions were written but before the fact and the commit
+    stopped.write_tables({t: planned[t] for t in ("edition", "category", "film")})
     assert stopped.committed_loads() == []
     loading.append_batch(lines, stopped)
     for t in ("edition", "category", "film", "winner", "award"):
@@ -59,3 +52,24 @@ def test_second_append_adds_nothing_and_strict_rejects(spark, small_dir):
     violations, result = loading.load_batch_strict(lines, store)
     assert result is None and violations.count() > 0
     assert table_rows(store.read(), "award") == before
+
+
+def test_stopped_load_leaves_no_trace_in_a_different_one(spark):
+    store = StarStore(spark, tempfile.mkdtemp(prefix="stopped-load-"))
+    category = lambda i, name: {"category": spark.createDataFrame([(i, name)], "category_id long, category string")}
+    store.write_load(0, category(1, "Best Actor"))
+    store.write_tables(category(2, "Of the stopped load"))
+    store.write_load(store.next_load(), {"edition": spark.createDataFrame([(1, 1950)], "edition_id long, year int")})
+    assert table_rows(store.read(), "category") == [(1, "Best Actor")]
+    assert table_rows(store.read(), "edition") == [(1, 1950)]
+
+
+def test_stopped_rebuild_still_shows_the_old_star(spark):
+    store = StarStore(spark, tempfile.mkdtemp(prefix="stopped-rebuild-"))
+    film = lambda i, title: {"film": spark.createDataFrame([(i, title)], "film_id long, title string")}
+    store.write_load(0, film(1, "Old"), replace_all=True)
+    store.write_load(1, film(2, "Older still"))
+    store.write_tables(film(1, "New"))
+    assert table_rows(store.read(), "film") == [(1, "Old"), (2, "Older still")]
+    store.write_load(0, film(1, "New"), replace_all=True)
+    assert table_rows(store.read(), "film") == [(1, "New")] and store.committed_loads() == [0]
