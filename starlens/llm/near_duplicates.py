@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm.hashing import in_parts, mix, word_hashes, word_runs
@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 26, 5
 SHARED_BANDS = 2
 HEAD_ROUNDS = 2
+#: Places in the filter that finds candidates while texts are read: 16 MB, whatever the number of documents.
+FILTER_PLACES = 1 << 27
 
 
 def shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,24 +71,53 @@ def sketch_documents(docs: DataFrame, by_count: bool = False) -> DataFrame:
             .mapInPandas(sketch, "doc_id long, same binary, n long, bands array<long>"))
 
 
-def shingle_sets(docs: DataFrame) -> DataFrame:
-    """The shingles of each document as an array of 32-bit hashes."""
+def _filter_places() -> list[Column]:
+    return [F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(FILTER_PLACES)) for k in range(2)]
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A Bloom filter of ``doc_id`` as FILTER_PLACES bits; Spark sets them, in words of 32."""
+    words = (ids.select(F.explode(F.array(*_filter_places())).alias("place"))
+             .groupBy(F.expr("place div 32").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(place % 32 AS int)))").alias("bits")).toPandas())
+    found = np.zeros(FILTER_PLACES // 32, np.uint32)
+    found[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return found
+
+
+def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The shingles of the documents in ``ids`` as arrays of 32-bit hashes, and their number ``n``.
+
+    Few documents are candidates, so a filter of fixed size picks them as texts are read and only their sets
+    are shuffled. What it lets through by chance goes in the join; as it fills up, more does.
+    """
+    wanted = docs.sparkSession.sparkContext.broadcast(_id_filter(ids))
+
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _each_part(batches):
+        def candidates() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                bits = [wanted.value[batch[k] // 32] >> (batch[k] % 32).to_numpy(np.uint32) for k in ("one", "two")]
+                yield batch[(bits[0] & bits[1] & 1).astype(bool)]
+
+        for part in _each_part(candidates()):
             owner, sets, _ = shingles(list(part["text"]))
             ends = np.searchsorted(owner, np.arange(len(part) + 1))
             values = (sets >> np.uint64(16)).astype(np.uint32).view(np.int32)
-            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(),
+            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n": np.diff(ends),
                                 "shingles": [values[a:b] for a, b in zip(ends, ends[1:])]})
 
-    return docs.select("doc_id", "text").mapInPandas(collect, "doc_id long, shingles array<int>")
+    one, two = _filter_places()
+    found = (docs.where("doc_id IS NOT NULL").select("doc_id", "text", one.alias("one"), two.alias("two"))
+             .mapInPandas(collect, "doc_id long, n long, shingles array<int>"))
+    return found.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "n"])
 
 
 def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose sets are alike, as members of the group of their first document."""
-    one, two = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"{k}_set")) for k in ("hub", "doc_id"))
+    one, two = (sets.select(F.col("doc_id").alias(k), F.col("n").alias(n), F.col("shingles").alias(f"{k}_set"))
+                for k, n in (("hub", "hub_n"), ("doc_id", "n")))
     both = F.size(F.array_intersect("hub_set", "doc_id_set"))
-    alike = (pairs.join(two, "doc_id").join(one, "hub")
+    alike = (pairs.join(two, ["doc_id", "n"]).join(one, ["hub", "hub_n"])
              .where(both >= similarity * (F.size("hub_set") + F.size("doc_id_set") - both)))
     return pin(alike.select("hub", "doc_id"))
 
@@ -111,8 +142,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     entries = (groups.where("n > 0").select(F.col("first_id").alias("doc_id"), "n", F.explode("bands").alias("bucket")))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
     entries = pin(entries.join(shared, "bucket"))
-    sets = pin(shingle_sets(docs.join(entries.select("doc_id").distinct(), "doc_id", "left_semi")
-                            .dropDuplicates(["doc_id"])))
+    sets = pin(shingle_sets(docs, entries.select("doc_id").distinct()))
     links, classes = None, entries.select("doc_id", F.col("doc_id").alias("class")).distinct()
     for turn in range(HEAD_ROUNDS + 1):
         held = pin(entries.join(classes, "doc_id", "left")
@@ -129,8 +159,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         heads = heads.select("bucket", F.col("doc_id").alias("hub"), F.col("class").alias("hub_class"), F.col("n").alias("hub_n"))
         near = F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
         apart = F.col("class") > F.col("hub_class") if last else F.col("class") != F.col("hub_class")
-        pairs = (held.join(heads if last else pin(heads), "bucket").where(near & apart).groupBy("hub", "doc_id")
-                 .agg(F.count("*").alias("shared")).where(F.col("shared") >= SHARED_BANDS).select("hub", "doc_id"))
+        pairs = (held.join(heads if last else pin(heads), "bucket").where(near & apart)
+                 .groupBy("hub", "hub_n", "doc_id", "n").agg(F.count("*").alias("shared"))
+                 .where(F.col("shared") >= SHARED_BANDS).drop("shared"))
         found = _links(stored(pairs, "candidates"), sets, similarity)
         links = found if links is None else links.unionByName(found)
         classes = _classes(links)
