@@ -9,20 +9,22 @@ Parquet column pruning and filter pushdown do the rest.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.plans import awards, checks, lines, loading, refresh
 from starlens.session import work_dir
-from starlens.sources.award_lines import read_landed_lines
+from starlens.sources.award_lines import read_award_csv, read_landed_lines
 from starlens.sources.star_tables import StarStore, read_star_files, register_star_views
 
-AWARD_LINES = "award_rows.parquet"
+AWARD_LINES = "award_rows"
+READ_LINES = {"parquet": read_landed_lines, "csv": read_award_csv}
 
 
-def award_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered award lines of a data folder."""
-    return read_landed_lines(spark, os.path.join(data_dir, AWARD_LINES))
+def award_lines(spark: SparkSession, data_dir: str, delivery: str = "parquet") -> DataFrame:
+    """The delivered award lines of a data folder: ``award_rows.parquet``, or ``award_rows.csv`` for ``csv``."""
+    return READ_LINES[delivery](spark, os.path.join(data_dir, f"{AWARD_LINES}.{delivery}"))
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -30,110 +32,53 @@ def stored_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_star_files(spark, data_dir)
 
 
-# --------------------------------------------------------------------------- star analytics
-
-def multi_award_films(spark, data_dir):
-    return awards.multi_award_films(stored_star(spark, data_dir))
-
-
-def share_by_decade(spark, data_dir):
-    return awards.share_by_decade(stored_star(spark, data_dir))
-
-
-def age_by_category(spark, data_dir):
-    return awards.age_by_category(stored_star(spark, data_dir))
-
-
-def age_extremes(spark, data_dir):
-    return awards.age_extremes(stored_star(spark, data_dir))
-
-
-def longest_win_gaps(spark, data_dir):
-    return awards.longest_win_gaps(stored_star(spark, data_dir))
-
-
-def first_match_per_category(spark, data_dir):
-    return awards.first_match_per_category(stored_star(spark, data_dir))
-
-
-def report_top_films(spark, data_dir):
-    return awards.report_top_films(stored_star(spark, data_dir))
-
-
-def report_age_ranges(spark, data_dir):
-    return awards.report_age_ranges(stored_star(spark, data_dir))
-
-
-def report_win_gaps(spark, data_dir):
-    return awards.report_win_gaps(stored_star(spark, data_dir))
-
-
-def report_milestones(spark, data_dir):
-    return awards.report_milestones(stored_star(spark, data_dir))
-
-
-def all_win_gaps(spark, data_dir):
-    return awards.all_win_gaps(stored_star(spark, data_dir))
-
-
-def category_win_positions(spark, data_dir):
-    return awards.category_win_positions(stored_star(spark, data_dir))
-
-
-def first_award_per_winner(spark, data_dir):
-    return awards.first_award_per_winner(stored_star(spark, data_dir))
-
-
-def new_winners_per_decade(spark, data_dir):
-    return awards.new_winners_per_decade(stored_star(spark, data_dir))
+def _on_star(plan: Callable[[dict[str, DataFrame]], DataFrame]) -> Callable[..., DataFrame]:
+    """The job that runs ``plan`` on the stored star of a folder."""
+    def job(spark, data_dir):
+        return plan(stored_star(spark, data_dir))
 
+    job.__name__, job.__doc__ = plan.__name__, plan.__doc__
+    return job
 
-def win_count_distribution(spark, data_dir):
-    return awards.win_count_distribution(stored_star(spark, data_dir))
 
+def _on_lines(plan: Callable[[DataFrame], DataFrame]) -> Callable[..., DataFrame]:
+    """The job that runs ``plan`` on the delivered lines of a folder."""
+    def job(spark, data_dir, delivery: str = "parquet"):
+        return plan(award_lines(spark, data_dir, delivery))
 
-def awards_by_edition_category(spark, data_dir):
-    return awards.awards_by_edition_category(stored_star(spark, data_dir))
+    job.__name__, job.__doc__ = plan.__name__, plan.__doc__
+    return job
 
 
-def shared_category_years(spark, data_dir):
-    return awards.shared_category_years(stored_star(spark, data_dir))
-
-
-def multi_category_same_year(spark, data_dir):
-    return awards.multi_category_same_year(stored_star(spark, data_dir))
-
-
-def share_by_decade_category(spark, data_dir):
-    return awards.share_by_decade_category(stored_star(spark, data_dir))
-
-
-def ethnicity_by_decade(spark, data_dir):
-    return awards.ethnicity_by_decade(stored_star(spark, data_dir))
-
-
-def age_by_decade(spark, data_dir):
-    return awards.age_by_decade(stored_star(spark, data_dir))
-
-
-def film_award_totals(spark, data_dir):
-    return awards.film_award_totals(stored_star(spark, data_dir))
-
-
-def age_trend_by_category(spark, data_dir):
-    return awards.age_trend_by_category(stored_star(spark, data_dir))
-
-
-def approx_distinct_winners_by_decade(spark, data_dir):
-    return awards.approx_distinct_winners_by_decade(stored_star(spark, data_dir))
-
-
-def approx_age_quantiles_by_category(spark, data_dir):
-    return awards.approx_age_quantiles_by_category(stored_star(spark, data_dir))
-
+# --------------------------------------------------------------------------- star analytics
 
-def co_winner_components(spark, data_dir):
-    return awards.co_winner_components(stored_star(spark, data_dir))
+multi_award_films = _on_star(awards.multi_award_films)
+share_by_decade = _on_star(awards.share_by_decade)
+age_by_category = _on_star(awards.age_by_category)
+age_extremes = _on_star(awards.age_extremes)
+longest_win_gaps = _on_star(awards.longest_win_gaps)
+first_match_per_category = _on_star(awards.first_match_per_category)
+report_top_films = _on_star(awards.report_top_films)
+report_age_ranges = _on_star(awards.report_age_ranges)
+report_win_gaps = _on_star(awards.report_win_gaps)
+report_milestones = _on_star(awards.report_milestones)
+all_win_gaps = _on_star(awards.all_win_gaps)
+category_win_positions = _on_star(awards.category_win_positions)
+first_award_per_winner = _on_star(awards.first_award_per_winner)
+new_winners_per_decade = _on_star(awards.new_winners_per_decade)
+win_count_distribution = _on_star(awards.win_count_distribution)
+awards_by_edition_category = _on_star(awards.awards_by_edition_category)
+shared_category_years = _on_star(awards.shared_category_years)
+multi_category_same_year = _on_star(awards.multi_category_same_year)
+share_by_decade_category = _on_star(awards.share_by_decade_category)
+ethnicity_by_decade = _on_star(awards.ethnicity_by_decade)
+age_by_decade = _on_star(awards.age_by_decade)
+film_award_totals = _on_star(awards.film_award_totals)
+age_trend_by_category = _on_star(awards.age_trend_by_category)
+approx_distinct_winners_by_decade = _on_star(awards.approx_distinct_winners_by_decade)
+approx_age_quantiles_by_category = _on_star(awards.approx_age_quantiles_by_category)
+category_span = _on_star(awards.category_span)
+co_winner_components = _on_star(awards.co_winner_components)
 
 
 def ad_hoc_sql(spark, data_dir, sql: str | None = None):
@@ -154,36 +99,14 @@ GROUP BY e.year, c.category
 
 # --------------------------------------------------------------------------- star checks
 
-def star_row_counts(spark, data_dir):
-    return checks.star_row_counts(stored_star(spark, data_dir))
-
-
-def orphan_counts(spark, data_dir):
-    return checks.orphan_counts(stored_star(spark, data_dir))
-
-
-def duplicate_award_keys(spark, data_dir):
-    return checks.duplicate_award_keys(stored_star(spark, data_dir))
-
-
-def winner_null_audit(spark, data_dir):
-    return checks.winner_null_audit(stored_star(spark, data_dir))
-
-
-def repeat_winners(spark, data_dir):
-    return checks.repeat_winners(stored_star(spark, data_dir))
-
-
-def awards_per_category(spark, data_dir):
-    return checks.awards_per_category(stored_star(spark, data_dir))
-
-
-def winners_by_ethnicity(spark, data_dir):
-    return checks.winners_by_ethnicity(stored_star(spark, data_dir))
-
-
-def irregular_editions(spark, data_dir):
-    return checks.irregular_editions(stored_star(spark, data_dir))
+star_row_counts = _on_star(checks.star_row_counts)
+orphan_counts = _on_star(checks.orphan_counts)
+duplicate_award_keys = _on_star(checks.duplicate_award_keys)
+winner_null_audit = _on_star(checks.winner_null_audit)
+repeat_winners = _on_star(checks.repeat_winners)
+awards_per_category = _on_star(checks.awards_per_category)
+winners_by_ethnicity = _on_star(checks.winners_by_ethnicity)
+irregular_editions = _on_star(checks.irregular_editions)
 
 
 def post_load_checks(spark, data_dir, out_dir: str | None = None):
@@ -196,110 +119,36 @@ def post_load_checks(spark, data_dir, out_dir: str | None = None):
     return report
 
 
-def star_constraint_violations(spark, data_dir):
-    return checks.star_constraint_violations(stored_star(spark, data_dir))
+star_constraint_violations = _on_star(checks.star_constraint_violations)
 
 
 # --------------------------------------------------------------------------- delivered lines
 
-def read_award_file(spark, data_dir):
-    return lines.read_award_file(award_lines(spark, data_dir))
-
-
-def clean_award_rows(spark, data_dir):
-    return lines.clean_award_rows(award_lines(spark, data_dir))
-
-
-def valid_award_rows(spark, data_dir):
-    return lines.valid_award_rows(award_lines(spark, data_dir))
-
-
-def quarantine_award_rows(spark, data_dir):
-    return lines.quarantine_award_rows(award_lines(spark, data_dir))
-
-
-def file_load_audit(spark, data_dir):
-    return lines.file_load_audit(award_lines(spark, data_dir))
-
-
-def table_shape(spark, data_dir):
-    return lines.table_shape(award_lines(spark, data_dir))
-
-
-def schema_profile(spark, data_dir):
-    return lines.schema_profile(award_lines(spark, data_dir))
-
-
-def null_profile_raw(spark, data_dir):
-    return lines.null_profile_raw(award_lines(spark, data_dir))
-
-
-def null_profile_clean(spark, data_dir):
-    return lines.null_profile_clean(award_lines(spark, data_dir))
-
-
-def orientation_values_first_seen(spark, data_dir):
-    return lines.orientation_values_first_seen(award_lines(spark, data_dir))
-
-
-def placeholder_count(spark, data_dir):
-    return lines.placeholder_count(award_lines(spark, data_dir))
-
-
-def value_frequencies(spark, data_dir):
-    return lines.value_frequencies(award_lines(spark, data_dir))
-
-
-def edition_year_frequencies(spark, data_dir):
-    return lines.edition_year_frequencies(award_lines(spark, data_dir))
-
-
-def edition_year_range(spark, data_dir):
-    return lines.edition_year_range(award_lines(spark, data_dir))
-
-
-def column_cardinalities(spark, data_dir):
-    return lines.column_cardinalities(award_lines(spark, data_dir))
-
-
-def repeated_names(spark, data_dir):
-    return lines.repeated_names(award_lines(spark, data_dir))
-
-
-def birth_year_summary(spark, data_dir):
-    return lines.birth_year_summary(award_lines(spark, data_dir))
-
-
-def lines_per_decade(spark, data_dir):
-    return lines.lines_per_decade(award_lines(spark, data_dir))
-
-
-def first_rows(spark, data_dir):
-    return lines.first_rows(award_lines(spark, data_dir))
-
-
-def profile_award_file(spark, data_dir):
-    return lines.profile_award_file(award_lines(spark, data_dir))
-
-
-def unparseable_birth_dates(spark, data_dir):
-    return lines.unparseable_birth_dates(award_lines(spark, data_dir))
-
-
-def conflicting_person_records(spark, data_dir):
-    return lines.conflicting_person_records(award_lines(spark, data_dir))
-
-
-def name_spelling_variants(spark, data_dir):
-    return lines.name_spelling_variants(award_lines(spark, data_dir))
-
-
-def late_lines(spark, data_dir):
-    return lines.late_lines(award_lines(spark, data_dir))
-
-
-def approx_top_titles(spark, data_dir):
-    return lines.approx_top_titles(award_lines(spark, data_dir))
+read_award_file = _on_lines(lines.read_award_file)
+clean_award_rows = _on_lines(lines.clean_award_rows)
+valid_award_rows = _on_lines(lines.valid_award_rows)
+quarantine_award_rows = _on_lines(lines.quarantine_award_rows)
+file_load_audit = _on_lines(lines.file_load_audit)
+table_shape = _on_lines(lines.table_shape)
+schema_profile = _on_lines(lines.schema_profile)
+null_profile_raw = _on_lines(lines.null_profile_raw)
+null_profile_clean = _on_lines(lines.null_profile_clean)
+orientation_values_first_seen = _on_lines(lines.orientation_values_first_seen)
+placeholder_count = _on_lines(lines.placeholder_count)
+value_frequencies = _on_lines(lines.value_frequencies)
+edition_year_frequencies = _on_lines(lines.edition_year_frequencies)
+edition_year_range = _on_lines(lines.edition_year_range)
+column_cardinalities = _on_lines(lines.column_cardinalities)
+repeated_names = _on_lines(lines.repeated_names)
+birth_year_summary = _on_lines(lines.birth_year_summary)
+lines_per_decade = _on_lines(lines.lines_per_decade)
+first_rows = _on_lines(lines.first_rows)
+profile_award_file = _on_lines(lines.profile_award_file)
+unparseable_birth_dates = _on_lines(lines.unparseable_birth_dates)
+conflicting_person_records = _on_lines(lines.conflicting_person_records)
+name_spelling_variants = _on_lines(lines.name_spelling_variants)
+late_lines = _on_lines(lines.late_lines)
+approx_top_titles = _on_lines(lines.approx_top_titles)
 
 
 # --------------------------------------------------------------------------- loads
@@ -307,36 +156,33 @@ def approx_top_titles(spark, data_dir):
 # Jobs that write take a fresh folder beside the session's checkpoints; the
 # delivered star stays read-only and serves as the base of incremental loads.
 
-def build_star(spark, data_dir, out_dir: str | None = None):
+def build_star(spark, data_dir, out_dir: str | None = None, delivery: str = "parquet"):
     """First load of the delivered lines into a new star; returns the written awards read back."""
     out_dir = out_dir or work_dir(spark, "star")
     store = StarStore(spark, out_dir)
-    result = loading.build_star(award_lines(spark, data_dir), store,
+    result = loading.build_star(award_lines(spark, data_dir, delivery), store,
                                 quarantine_path=os.path.join(out_dir, "_quarantine"))
     return result.awards
 
 
-def append_batch_to_star(spark, data_dir, out_dir: str | None = None):
+def append_batch_to_star(spark, data_dir, out_dir: str | None = None, delivery: str = "parquet"):
     """Append the delivered lines to the stored star; returns the added awards."""
     store = StarStore(spark, out_dir or work_dir(spark, "append"), base=stored_star(spark, data_dir))
-    return loading.append_batch(award_lines(spark, data_dir), store).awards
+    return loading.append_batch(award_lines(spark, data_dir, delivery), store).awards
 
 
-def load_batch_strict(spark, data_dir, out_dir: str | None = None):
+def load_batch_strict(spark, data_dir, out_dir: str | None = None, delivery: str = "parquet"):
     """All-or-nothing load of the delivered lines; returns every (src_row, rule) broken."""
     store = StarStore(spark, out_dir or work_dir(spark, "strict"), base=stored_star(spark, data_dir))
-    violations, _ = loading.load_batch_strict(award_lines(spark, data_dir), store)
+    violations, _ = loading.load_batch_strict(award_lines(spark, data_dir, delivery), store)
     return violations
 
 
-def batch_overlap_with_star(spark, data_dir):
-    return loading.batch_overlap(award_lines(spark, data_dir), stored_star(spark, data_dir))
+def batch_overlap_with_star(spark, data_dir, delivery: str = "parquet"):
+    return loading.batch_overlap(award_lines(spark, data_dir, delivery), stored_star(spark, data_dir))
 
 
-def refresh_star_and_reports(spark, data_dir, out_dir: str | None = None):
+def refresh_star_and_reports(spark, data_dir, out_dir: str | None = None, delivery: str = "parquet"):
     """From the delivered lines: load a new star, write the checks and every report table."""
-    return refresh.refresh_star_and_reports(spark, award_lines(spark, data_dir), out_dir or work_dir(spark, "refresh"))
-
-
-def category_span(spark, data_dir):
-    return awards.category_span(stored_star(spark, data_dir))
+    return refresh.refresh_star_and_reports(spark, award_lines(spark, data_dir, delivery),
+                                            out_dir or work_dir(spark, "refresh"))

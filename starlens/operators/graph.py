@@ -5,10 +5,13 @@ same film in the same ceremony). Linking every pair inside a group would be
 quadratic in the group size, so the graph is kept bipartite instead: nodes
 and groups, one edge per membership. Labels then propagate as minima,
 node -> group -> node, with a pointer-jumping step (a node adopts its label's
-label) that shortens long chains. Every round is a pair of partial
-aggregations and joins; labels are pinned with a reliable checkpoint each
-round so lineage stays short, and the loop ends when no label changes
+label) that shortens long chains. Labels are pinned with a reliable checkpoint
+each round so lineage stays short, and the loop ends when no label changes
 (labels only decrease, so an unchanged sum of labels means none changed).
+
+One component may hold nearly all nodes. So each distinct label is looked up
+once, and only then joined back to the nodes. Both sides of that join are pinned
+tables, which lets adaptive execution split the rows of a hot label.
 """
 
 from __future__ import annotations
@@ -22,22 +25,14 @@ from starlens.session import pin
 
 
 def connected_components(memberships: DataFrame, node: str, group: Sequence[str],
-                         component: str = "component", size: str | None = "size",
-                         steps_per_round: int = 1) -> DataFrame:
-    """(node, component[, size]) where component is the smallest node id reachable through shared groups.
-
-    Each round runs ``steps_per_round`` propagation steps before pinning the
-    labels, trading a slightly longer plan for fewer checkpoints.
-    """
+                         component: str = "component", size: str | None = "size") -> DataFrame:
+    """(node, component[, size]) where component is the smallest node id reachable through shared groups."""
     group = list(group)
     m = pin(memberships.select(node, *group).where(F.col(node).isNotNull()).dropDuplicates([node, *group]))
     labels = pin(m.select(node).distinct().withColumn("_label", F.col(node)))
     total = _label_sum(labels)
     while True:
-        step = labels
-        for _ in range(steps_per_round):
-            step = _propagate(m, step, node, group)
-        labels = pin(step)
+        labels = _jump(pin(_propagate(m, labels, node, group)), node)
         # A label can only go down, so an unchanged sum means no label changed.
         new_total = _label_sum(labels)
         if new_total == total:
@@ -45,21 +40,25 @@ def connected_components(memberships: DataFrame, node: str, group: Sequence[str]
         total = new_total
     out = labels.withColumnRenamed("_label", component)
     if size:
-        sizes = out.groupBy(component).agg(F.count("*").alias(size))
-        out = out.join(sizes, component)
-        return out.select(node, component, size)
+        sizes = pin(out.groupBy(component).agg(F.count("*").alias(size)))
+        return out.join(sizes, component).select(node, component, size)
     return out.select(node, component)
 
 
 def _propagate(m: DataFrame, labels: DataFrame, node: str, group: list[str]) -> DataFrame:
-    """One step: node -> group minimum -> node minimum, then one pointer jump."""
+    """One step: node -> group minimum -> node minimum."""
     g_label = m.join(labels, node).groupBy(*group).agg(F.min("_label").alias("_g"))
     reached = m.join(g_label, group).groupBy(node).agg(F.min("_g").alias("_r"))
-    step = labels.join(reached, node, "left").select(
-        node, F.least(F.col("_label"), F.coalesce(F.col("_r"), F.col("_label"))).alias("_label"))
-    parent = step.select(F.col(node).alias("_p"), F.col("_label").alias("_pl"))
-    return step.join(parent, step["_label"] == parent["_p"], "left").select(
-        node, F.least(F.col("_label"), F.coalesce(F.col("_pl"), F.col("_label"))).alias("_label"))
+    return labels.join(reached, node, "left").select(node, F.least("_label", "_r").alias("_label"))
+
+
+def _jump(labels: DataFrame, node: str) -> DataFrame:
+    """Every node takes the label of the node that its label names, where that is lower."""
+    parents = labels.select(F.col(node).alias("_p"), F.col("_label").alias("_next")).where("_next < _p")
+    moved = pin(labels.select("_label").distinct().join(parents, F.col("_label") == F.col("_p")).select("_label", "_next"))
+    if moved.isEmpty():
+        return labels
+    return pin(labels.join(moved, "_label", "left").select(node, F.coalesce("_next", "_label").alias("_label")))
 
 
 def _label_sum(labels: DataFrame):

@@ -287,16 +287,7 @@ def star_constraint_violations(star: Star) -> DataFrame:
     emit(award.join(dup_awards, [award[c].eqNullSafe(dup_awards[c]) for c in akey], "left_semi"),
          "award", "duplicate_award_key", "award_id")
 
-    missing = F.lit(False)
-    flagged = award.select("award_id", *akey, "film_id")
-    for _, fk, dim in FOREIGN_KEYS:
-        key = DIMENSION_KEYS[dim][0]
-        parents = star[dim].select(F.col(key).alias(f"_p_{fk}")).where(F.col(f"_p_{fk}").isNotNull()).distinct()
-        if dim in ("edition", "category"):
-            parents = bounded_broadcast(parents)
-        flagged = flagged.join(parents, flagged[fk] == parents[f"_p_{fk}"], "left")
-        missing = missing | F.col(f"_p_{fk}").isNull()
-    emit(flagged.where(missing), "award", "missing_parent", "award_id")
+    emit(awards_without_parent(award, [star]), "award", "missing_parent", "award_id")
 
     out = parts[0]
     for p in parts[1:]:
@@ -304,6 +295,23 @@ def star_constraint_violations(star: Star) -> DataFrame:
     return out
 
 
+def awards_without_parent(award: DataFrame, stars: list[Star]) -> DataFrame:
+    """Awards with an id that is missing or that no dimension row of ``stars`` has.
+
+    Distinct ids are looked up, so a film with many awards is one row of that join. What it leaves are
+    the lost ids, of which a sound star has none, and only those meet the awards.
+    """
+    flagged, broken = award.select("award_id", *[fk for _, fk, _ in FOREIGN_KEYS]), F.lit(False)
+    for _, fk, dim in FOREIGN_KEYS:
+        lost = award.select(F.col(fk).alias(f"_lost_{fk}")).where(F.col(fk).isNotNull()).distinct()
+        for star in stars:
+            parents = star[dim].select(F.col(DIMENSION_KEYS[dim][0]).alias("_parent"))
+            lost = lost.join(parents, F.col(f"_lost_{fk}") == F.col("_parent"), "left_anti")
+        flagged = flagged.join(lost, F.col(fk) == F.col(f"_lost_{fk}"), "left")
+        broken = broken | F.col(fk).isNull() | F.col(f"_lost_{fk}").isNotNull()
+    return flagged.where(broken)
+
+
 def _row_rules(table: str) -> list[tuple[str, F.Column]]:
     """(rule, broken) conditions that each row of ``table`` can be judged on alone."""
     id_col = "award_id" if table == "award" else DIMENSION_KEYS[table][0]
@@ -360,17 +368,7 @@ def new_row_violations(stored: Star, new: Star) -> DataFrame:
     emit(collisions("award", ["winner_id", "category_id", "edition_id"]), "award", "duplicate_award_key",
          "award_id")
 
-    missing = F.lit(False)
-    flagged = new["award"].select("award_id", "winner_id", "film_id", "category_id", "edition_id")
-    for _, fk, dim in FOREIGN_KEYS:
-        key = DIMENSION_KEYS[dim][0]
-        known = stored[dim].select(key).unionByName(new[dim].select(key))
-        parents = known.select(F.col(key).alias(f"_p_{fk}")).where(F.col(f"_p_{fk}").isNotNull())
-        hit = flagged.select(fk).distinct().join(parents, flagged[fk] == parents[f"_p_{fk}"], "left_semi") \
-            .select(F.col(fk).alias(f"_p_{fk}"))
-        flagged = flagged.join(hit, flagged[fk] == hit[f"_p_{fk}"], "left")
-        missing = missing | F.col(f"_p_{fk}").isNull()
-    emit(flagged.where(missing), "award", "missing_parent", "award_id")
+    emit(awards_without_parent(new["award"], [stored, new]), "award", "missing_parent", "award_id")
 
     out = parts[0]
     for p in parts[1:]:

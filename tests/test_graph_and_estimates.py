@@ -45,6 +45,25 @@ def test_components_match_union_find(spark):
     assert got == {n: (root, sizes[root]) for n, root in expected.items()}
 
 
+def test_rows_of_a_hot_component_are_split(spark):
+    """With 90% of the nodes in one component, the join back to the nodes is split over tasks."""
+    pairs = [(i, i // 3 if i < 18000 else i) for i in range(20000)] + [(3 * g, 50000) for g in range(6000)]
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        found = connected_components(spark.createDataFrame(pairs, "node long, grp long"), "node", ["grp"])
+        assert max(r["size"] for r in found.collect()) == 18000
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 def test_distinct_winner_estimate(spark, small_dir):
     star = stored_star(spark, small_dir)
     est = {r.decade: r.distinct_winners for r in awards.approx_distinct_winners_by_decade(star).collect()}
