@@ -12,9 +12,10 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlens.plans import awards, checks, lines, loading, refresh
-from starlens.session import work_dir
+from starlens.session import pin, work_dir
 from starlens.sources.award_lines import read_award_csv, read_landed_lines
 from starlens.sources.star_tables import StarStore, read_star_files, register_star_views
 
@@ -78,6 +79,7 @@ age_trend_by_category = _on_star(awards.age_trend_by_category)
 approx_distinct_winners_by_decade = _on_star(awards.approx_distinct_winners_by_decade)
 approx_age_quantiles_by_category = _on_star(awards.approx_age_quantiles_by_category)
 category_span = _on_star(awards.category_span)
+repeat_win_chance = _on_star(awards.repeat_win_chance)
 co_winner_components = _on_star(awards.co_winner_components)
 
 
@@ -146,6 +148,7 @@ first_rows = _on_lines(lines.first_rows)
 profile_award_file = _on_lines(lines.profile_award_file)
 unparseable_birth_dates = _on_lines(lines.unparseable_birth_dates)
 conflicting_person_records = _on_lines(lines.conflicting_person_records)
+winner_attribute_drift = _on_lines(lines.winner_attribute_drift)
 name_spelling_variants = _on_lines(lines.name_spelling_variants)
 late_lines = _on_lines(lines.late_lines)
 approx_top_titles = _on_lines(lines.approx_top_titles)
@@ -182,6 +185,17 @@ def batch_overlap_with_star(spark, data_dir, delivery: str = "parquet"):
     return loading.batch_overlap(award_lines(spark, data_dir, delivery), stored_star(spark, data_dir))
 
 
+def update_stored_winners(spark, data_dir, out_dir: str | None = None, delivery: str = "parquet"):
+    """Write the stored winners with the newest delivered attributes as a new table; returns every replaced value.
+
+    The table is complete once Spark has committed it, and the stored one is left as it is.
+    """
+    path = os.path.join(out_dir or work_dir(spark, "winners"), "winner.parquet")
+    updated = pin(lines.updated_winners(award_lines(spark, data_dir, delivery), stored_star(spark, data_dir)["winner"]))
+    updated.drop("changes").write.parquet(path)
+    return updated.select("winner_id", F.explode("changes").alias("change")).select("winner_id", "change.*")
+
+
 def refresh_star_and_reports(spark, data_dir, out_dir: str | None = None, delivery: str = "parquet"):
     """From the delivered lines: load a new star, write the checks and every report table."""
     return refresh.refresh_star_and_reports(spark, award_lines(spark, data_dir, delivery),

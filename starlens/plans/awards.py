@@ -21,7 +21,7 @@ Scale notes, true of every query here:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import (
@@ -645,3 +645,43 @@ SELECT c.category, min(e.year) AS first_year, max(e.year) AS last_year,
 FROM award a JOIN edition e ON e.edition_id = a.edition_id JOIN category c ON c.category_id = a.category_id
 GROUP BY c.category
 """
+
+
+def repeat_win_chance(star: Star) -> DataFrame:
+    """Per category of the first award: the chance of having won again within so many years.
+
+    This is the Kaplan-Meier estimate, so recent winners count only for the years they have had. One row
+    per category and number of years after which someone repeats. Awards are counted per winner and year
+    first; a person then has one entry per ceremony at most, however many awards.
+    """
+    years = star_join(star, {"edition": ["year"], "category": ["category"]}, ["winner_id"]).groupBy("winner_id", "year").agg(
+        F.count("*").alias("awards"), F.min_by("category", "award_id").alias("category"))
+    years = years.join(star["winner"].select("winner_id"), "winner_id", "left_semi")
+    wins = years.groupBy("winner_id").agg(F.sort_array(F.collect_list(F.struct("year", "awards", "category"))).alias("w"))
+    second = F.when(F.col("w")[0]["awards"] > 1, F.col("w")[0]["year"]).otherwise(F.get("w", F.lit(1))["year"])
+    people = wins.select(F.col("w")[0]["category"].alias("category"), F.col("w")[0]["year"].alias("first"), second.alias("second"))
+    newest = years.agg(F.max("year").alias("newest"))
+    spans = people.groupBy("category", "first", "second").agg(F.count("*").alias("n")).join(F.broadcast(newest)).groupBy(
+        "category", (F.coalesce("second", "newest") - F.col("first")).cast("int").alias("years")).agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("second").isNotNull(), F.col("n")).otherwise(0)).alias("repeats"))
+    by_years = Window.partitionBy("category").orderBy("years")
+    at_risk = spans.withColumn("at_risk", F.sum("n").over(by_years.rowsBetween(0, Window.unboundedFollowing))).where("repeats > 0")
+    stay = F.collect_list(1 - F.col("repeats") / F.col("at_risk")).over(by_years)
+    return at_risk.select("category", "years", "at_risk", "repeats",
+                          (1 - F.aggregate(stay, F.lit(1.0), lambda a, x: a * x)).alias("chance"))
+
+
+REPEAT_WIN_CHANCE_SQL = """
+WITH a AS (SELECT a.winner_id, e.year, c.category,
+                  row_number() OVER (PARTITION BY a.winner_id ORDER BY e.year, a.award_id) AS k
+           FROM award a JOIN winner w ON w.winner_id = a.winner_id JOIN edition e ON e.edition_id = a.edition_id
+           JOIN category c ON c.category_id = a.category_id),
+     p AS (SELECT f.category, s.year IS NOT NULL AS again, coalesce(s.year, (SELECT max(year) FROM a)) - f.year AS span
+           FROM a f LEFT JOIN a s ON s.winner_id = f.winner_id AND s.k = 2 WHERE f.k = 1),
+     r AS (SELECT y.category, y.span AS years,
+                  (SELECT count(*) FROM p WHERE p.category = y.category AND p.span >= y.span) AS at_risk, y.n AS repeats
+           FROM (SELECT category, span, count(*) AS n FROM p WHERE again GROUP BY ALL) y)
+SELECT category, years, at_risk, repeats,
+       1 - product(1 - repeats / at_risk) OVER (PARTITION BY category ORDER BY years) AS chance
+FROM r
+"""

@@ -341,6 +341,81 @@ GROUP BY name HAVING count(DISTINCT birth_year) > 1 OR count(DISTINCT birthplace
 """
 
 
+DRIFT_COLUMNS = {"birth_year": "birth_year", "birthplace": "birthplace", "ethnicity": "race_ethnicity"}
+
+
+def person_lines(lines: DataFrame, rules: LineRules = AWARD_LINE_RULES) -> DataFrame:
+    """Cleaned lines that may speak for a person: valid ones, and those that only repeat an award."""
+    return clean_award_rows(lines).where(rules.first_broken().isNull())
+
+
+def winner_attribute_drift(lines: DataFrame) -> DataFrame:
+    """Birth years, birthplaces and ethnicities of later lines that a load drops for the first line's.
+
+    One row per name, attribute and differing value. Lines are counted per value before they meet the
+    kept ones, so a name on many lines brings few rows to the join.
+    """
+    people = person_lines(lines).select("name", "src_row", *[
+        F.col(c).cast("string").alias(k) for k, c in DRIFT_COLUMNS.items()])
+    kept = people.groupBy("name").agg(F.min("src_row").alias("kept_src_row"),
+                                      F.min_by(F.struct(*DRIFT_COLUMNS), "src_row").alias("kept"))
+    values = people.unpivot("name", list(DRIFT_COLUMNS), "column_name", "later_value").where("later_value IS NOT NULL")
+    kept_value = F.coalesce(*[F.when(F.col("column_name") == k, F.col("kept")[k]) for k in DRIFT_COLUMNS])
+    return (values.groupBy("name", "column_name", "later_value").agg(F.count("*").alias("lines"))
+            .join(kept, "name").withColumn("kept_value", kept_value)
+            .where(~F.col("kept_value").eqNullSafe(F.col("later_value")))
+            .select("name", "column_name", "kept_value", "later_value", "lines", "kept_src_row"))
+
+
+WINNER_ATTRIBUTE_DRIFT_SQL = f"""
+WITH p AS (SELECT * FROM ({CLEAN_AWARD_ROWS_SQL}) c WHERE {_PASSES_SQL}),
+     v AS (""" + " UNION ALL ".join(
+    f"SELECT name, src_row, '{k}' AS column_name, {c}::VARCHAR AS value FROM p" for k, c in DRIFT_COLUMNS.items()) + """),
+     f AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY name, column_name ORDER BY src_row) = 1)
+SELECT v.name, v.column_name, f.value AS kept_value, v.value AS later_value, count(*)::BIGINT AS lines,
+       f.src_row AS kept_src_row
+FROM v JOIN f ON f.name = v.name AND f.column_name = v.column_name
+WHERE v.value IS NOT NULL AND v.value IS DISTINCT FROM f.value
+GROUP BY ALL
+"""
+
+
+# Winner attributes and the line columns that deliver them.
+WINNER_ATTRIBUTES = {"birth_year": "birth_year", "birth_date": "birth_date", "birthplace": "birthplace",
+                     "ethnicity": "race_ethnicity", "religion": "religion", "orientation": "sexual_orientation"}
+
+
+def updated_winners(lines: DataFrame, winners: DataFrame) -> DataFrame:
+    """Every stored winner with the newest delivered attributes, and ``changes``: one entry per replaced value.
+
+    The newest value of an attribute is the non-null one with the highest ``src_row``. Missing values
+    erase nothing, and names that are not stored add nothing.
+    """
+    newest = person_lines(lines).groupBy("name").agg(*[
+        F.max(F.when(F.col(c).isNotNull(), F.struct("src_row", F.col(c).alias("value")))).alias(f"new_{k}")
+        for k, c in WINNER_ATTRIBUTES.items()])
+    both = winners.join(newest, "name", "left")
+    changes = [F.when(F.col(f"new_{k}").isNotNull() & ~F.col(k).eqNullSafe(F.col(f"new_{k}.value")), F.struct(
+        F.lit(k).alias("column_name"), F.col(k).cast("string").alias("old_value"),
+        F.col(f"new_{k}.value").cast("string").alias("new_value"), F.col(f"new_{k}.src_row").alias("src_row")))
+        for k in WINNER_ATTRIBUTES]
+    return both.select(*[F.coalesce(f"new_{c}.value", c).alias(c) if c in WINNER_ATTRIBUTES else F.col(c)
+                         for c in winners.columns], F.array_compact(F.array(*changes)).alias("changes"))
+
+
+UPDATE_STORED_WINNERS_SQL = f"""
+WITH p AS (SELECT * FROM ({CLEAN_AWARD_ROWS_SQL}) c WHERE {_PASSES_SQL}),
+     n AS (""" + " UNION ALL ".join(
+    f"SELECT name, '{k}' AS column_name, arg_max({c}::VARCHAR, src_row) AS new_value, max(src_row) AS src_row "
+    f"FROM p WHERE {c} IS NOT NULL GROUP BY name" for k, c in WINNER_ATTRIBUTES.items()) + """),
+     w AS (""" + " UNION ALL ".join(
+    f"SELECT winner_id, name, '{k}' AS column_name, {k}::VARCHAR AS old_value FROM winner" for k in WINNER_ATTRIBUTES) + """)
+SELECT w.winner_id, w.column_name, w.old_value, n.new_value, n.src_row
+FROM w JOIN n ON n.name = w.name AND n.column_name = w.column_name
+WHERE w.old_value IS DISTINCT FROM n.new_value
+"""
+
+
 def name_spelling_variants(lines: DataFrame) -> DataFrame:
     """Names that differ only in case, spacing or Unicode form, grouped by their normal form.
 
