@@ -2,13 +2,14 @@
 
 1. Each text becomes a set of runs of five words. Texts with equal sets form one group, of which one
    document goes on, so thousands of exact copies cost as much as one text.
-2. Sketches are cut into bands. Documents that agree in a band share a bucket, and those that share
-   SHARED_BANDS buckets are candidates.
-3. In each bucket one document, the head, is compared with the others by the Jaccard similarity
-   of their whole sets. That takes as many comparisons as there are documents. Links join classes.
-4. Buckets that still hold several classes get other heads. Once the pairs left between classes are
-   no more than the bucket entries, or after HEAD_ROUNDS, every one of them is compared. So each
-   pair of candidates ends in one class or has been found unlike, and no bucket has a cap.
+2. Sketches are cut into bands. Documents that agree in a band share a bucket and are candidates.
+3. In each bucket one central document, the head, is compared with the others by the Jaccard
+   similarity of their whole sets. That takes as many comparisons as there are documents. Links join
+   classes.
+4. Two documents that the head has not joined can only be alike if they share shingles that the head
+   lacks. So buckets that still hold several classes are dealt anew by such shingles, under other heads.
+5. Once the pairs left between classes are at most twice the first bucket entries, every one of them is
+   compared. So each pair of candidates ends in one class or has been found unlike, and no bucket has a cap.
 """
 
 from __future__ import annotations
@@ -28,11 +29,8 @@ from starlens.session import pin
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: With 26 bands of 5 registers, a pair at similarity 0.8 shares under two bands once in 2,000 times, and a
-#: pair at 0.85 once in 60,000. Texts with a long passage in common seldom share two.
+#: With 26 bands of 5 registers, a pair at similarity 0.8 shares no band once in 30,000 times.
 BANDS, ROWS = 26, 5
-SHARED_BANDS = 2
-HEAD_ROUNDS = 2
 #: Places in the filter that finds candidates while texts are read: 16 MB, whatever the number of documents.
 FILTER_PLACES = 1 << 27
 
@@ -112,19 +110,42 @@ def shingle_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return found.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id", "n"])
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose sets are alike, as members of the group of their first document."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with both sets of shingles and the number of those they share, ``common``."""
     one, two = (sets.select(F.col("doc_id").alias(k), F.col("n").alias(n), F.col("shingles").alias(f"{k}_set"))
                 for k, n in (("hub", "hub_n"), ("doc_id", "n")))
-    both = F.size(F.array_intersect("hub_set", "doc_id_set"))
-    alike = (pairs.join(two, ["doc_id", "n"]).join(one, ["hub", "hub_n"])
-             .where(both >= similarity * (F.size("hub_set") + F.size("doc_id_set") - both)))
-    return pin(alike.select("hub", "doc_id"))
+    return (pairs.join(two, ["doc_id", "n"]).join(one, ["hub", "hub_n"])
+            .withColumn("common", F.size(F.array_intersect("hub_set", "doc_id_set"))))
 
 
-def _classes(links: DataFrame) -> DataFrame:
+def _alike(similarity: float) -> Column:
+    return F.col("common") >= similarity * (F.col("n") + F.col("hub_n") - F.col("common"))
+
+
+def _anew(similarity: float) -> Column:
+    """The next buckets of a document that its head has met, each with ``opens``.
+
+    Sets of x and y shingles are alike if they share ``similarity / (1 + similarity) * (x + y)``. What the
+    head lacks must make up for what a document does not share with the head: ``need`` shingles. Of those
+    in order, it is enough to deal by the first ones, as only ``need - 1`` can follow the first one shared.
+    ``need`` can be below one only for a document just short of a link, next to one smaller than the head.
+    Such documents also meet in a bucket of their own, which counts if one of the former ``opens`` it.
+    """
+    least = F.greatest("low", similarity * F.col("n"))
+    need = F.ceil(similarity / (1 + similarity) * (F.col("n") + least) - 1e-6) - F.col("common")
+    rest = F.sort_array(F.array_except("doc_id_set", "hub_set"))
+    first = F.slice(rest, F.lit(1), F.greatest(F.size(rest) + 1 - F.greatest(need, F.lit(1)), F.lit(0)).cast("int"))
+    short = (need < 1) & ~_alike(similarity)
+    by_shingle = F.transform(first, lambda s: F.struct(F.xxhash64("hub", "hub_n", s).alias("bucket"), F.lit(True).alias("opens")))
+    beside = F.array(F.struct(F.xxhash64("hub", "hub_n").alias("bucket"), short.alias("opens")))
+    return F.when(short | (F.col("n") < F.col("hub_n")), F.concat(by_shingle, beside)).otherwise(by_shingle)
+
+
+def _classes(links: DataFrame, entries: DataFrame) -> DataFrame:
+    """The class of every document in ``entries``; one without links is its own."""
     members = links.unionByName(links.select("hub", F.col("hub").alias("doc_id")))
-    return connected_components(members, "doc_id", ["hub"], component="class", size=None)
+    linked = connected_components(members, "doc_id", ["hub"], component="class", size=None)
+    return entries.select("doc_id").distinct().join(linked, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -139,32 +160,46 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     sketches = pin(sketch_documents(docs))
     groups = pin(sketches.groupBy("same").agg(F.min("doc_id").alias("first_id"), F.min_by("bands", "doc_id").alias("bands"),
                                               F.min("n").alias("n")))
-    entries = (groups.where("n > 0").select(F.col("first_id").alias("doc_id"), "n", F.explode("bands").alias("bucket")))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
+    entries = groups.where("n > 0").select(F.col("first_id").alias("doc_id"), "n", F.explode("bands").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     entries = pin(entries.join(shared, "bucket"))
+    central = entries.groupBy("doc_id", "n").agg(F.sum("size").alias("central"))
     sets = pin(shingle_sets(docs, entries.select("doc_id").distinct()))
+    held = pin(entries.join(central, ["doc_id", "n"]).select("bucket", "doc_id", "n", "central", F.lit(True).alias("opens")))
+    most = held.count()
     links, classes = None, entries.select("doc_id", F.col("doc_id").alias("class")).distinct()
-    for turn in range(HEAD_ROUNDS + 1):
-        held = pin(entries.join(classes, "doc_id", "left")
-                   .withColumn("class", F.coalesce("class", "doc_id")))
-        sizes = held.groupBy("bucket", "class").agg(F.count("*").alias("k")).groupBy("bucket").agg(
-            F.sum("k").alias("n"), F.sum(F.col("k") * F.col("k")).alias("within")).where("n * n > within")
-        left = sizes.agg(F.coalesce(F.sum((F.col("n") * F.col("n") - F.col("within")) / 2), F.lit(0))).first()[0]
+    while True:
+        held = pin(held.join(classes, "doc_id"))
+        sizes = held.groupBy("bucket", "class").agg(F.count("*").alias("k"), F.max("opens").alias("opens")).groupBy("bucket").agg(
+            F.sum("k").alias("size"), F.sum(F.col("k") * F.col("k")).alias("within"), F.max("opens").alias("opens"))
+        sizes = pin(sizes.where("opens AND size * size > within"))
+        left = sizes.agg(F.coalesce(F.sum((F.col("size") * F.col("size") - F.col("within")) / 2), F.lit(0))).first()[0]
         if not left:
             break
-        last = turn > 0 and left <= held.count() or turn == HEAD_ROUNDS
-        order = F.col("doc_id") if turn == 0 else F.xxhash64("doc_id", F.lit(turn))
+        held = held.drop("opens").join(sizes.select("bucket", "size"), "bucket")
+        last = left <= 2 * most
         heads = held if last else held.groupBy("bucket").agg(
-            F.min_by(F.struct("doc_id", "class", "n"), order).alias("h")).select("bucket", "h.*")
-        heads = heads.select("bucket", F.col("doc_id").alias("hub"), F.col("class").alias("hub_class"), F.col("n").alias("hub_n"))
-        near = F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
-        apart = F.col("class") > F.col("hub_class") if last else F.col("class") != F.col("hub_class")
-        pairs = (held.join(heads if last else pin(heads), "bucket").where(near & apart)
-                 .groupBy("hub", "hub_n", "doc_id", "n").agg(F.count("*").alias("shared"))
-                 .where(F.col("shared") >= SHARED_BANDS).drop("shared"))
-        found = _links(stored(pairs, "candidates"), sets, similarity)
+            F.max_by(F.struct("doc_id", "class", "n"), F.struct("central", "doc_id", "n")).alias("h"),
+            F.min("n").alias("low")).select("bucket", "h.*", "low")
+        heads = heads.select("bucket", F.col("doc_id").alias("hub"), F.col("class").alias("hub_class"),
+                             F.col("n").alias("hub_n"), *([] if last else ["low"]))
+        if last:
+            near = F.least("n", "hub_n") >= similarity * F.greatest("n", "hub_n")
+            pairs = (held.join(heads, "bucket").where(near & (F.col("class") > F.col("hub_class")))
+                     .select("hub", "hub_n", "doc_id", "n").distinct())
+            found = pin(_compared(stored(pairs, "candidates"), sets).where(_alike(similarity)).select("hub", "doc_id"))
+        else:
+            pairs = (held.join(pin(heads), "bucket").where("doc_id <> hub OR n <> hub_n")
+                     .groupBy("hub", "hub_n", "doc_id", "n", "central")
+                     .agg(F.min("low").alias("low"), F.max("size").alias("size")))
+            met = stored(_compared(stored(pairs, "candidates"), sets).select(
+                "hub", "doc_id", "n", "central", _alike(similarity).alias("alike"),
+                F.when(F.col("size") > 2, _anew(similarity)).alias("anew")), "compared")
+            found = met.where("alike").select("hub", "doc_id")
+            held = met.select("doc_id", "n", "central", F.explode("anew").alias("next")).select(
+                "next.bucket", "doc_id", "n", "central", "next.opens")
         links = found if links is None else links.unionByName(found)
-        classes = _classes(links)
+        classes = _classes(links, entries)
         if last:
             break
     first = groups.select("same", "first_id").join(

@@ -88,20 +88,43 @@ def shingle_set(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicate_classes_match_brute_force(spark, docs, no_docs):
-    rows = {r.doc_id: r.text for r in docs.where("doc_id IS NOT NULL").collect()}
+def brute_force_classes(rows):
+    sets = {i: shingle_set(text) for i, text in rows.items()}
     expected = {i: i for i in rows}
     for i in sorted(rows):
         for j in sorted(rows):
-            a, b = shingle_set(rows[i]), shingle_set(rows[j])
+            a, b = sets[i], sets[j]
             if i < j and (a == b or len(a & b) >= 0.8 * len(a | b)):
                 old, new = max(expected[i], expected[j]), min(expected[i], expected[j])
                 expected = {k: new if v == old else v for k, v in expected.items()}
+    return expected
+
+
+def test_near_duplicate_classes_match_brute_force(spark, docs, no_docs):
+    rows = {r.doc_id: r.text for r in docs.where("doc_id IS NOT NULL").collect()}
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
-    assert found == expected
+    assert found == brute_force_classes(rows)
     assert near_duplicates.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_copies_that_drift_from_a_common_text_match_brute_force(spark):
+    rng = random.Random(11)
+    base, rows = sentence(rng, 150).split(), {}
+    for i in range(160):
+        words = list(base)
+        for at in rng.sample(range(150), rng.randint(0, 14)):
+            words[at] = sentence(rng, 1)
+        rows[i] = " ".join(words[:150 - rng.randint(0, 3)])
+        if i % 8 == 7:
+            words[5] = sentence(rng, 1)
+            rows[1000 + i] = " ".join(words)
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    expected = brute_force_classes(rows)
+    assert 5 < len(set(expected.values())) < 150
+    assert found == expected
+
+
 def test_sketch_agreement_estimates_weighted_likeness():
     elements = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     weights = np.where(np.arange(300) < 100, 3.0, 1.0)
