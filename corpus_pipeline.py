@@ -37,9 +37,18 @@ def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each class of near duplicates, the one with the smallest id; rows without id stay."""
-    copies = near_duplicate_classes(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each class of near duplicates, the one with the smallest id.
+
+    Rows are classed under keys of their own, so repeated rows and rows without id join the classes too. A row
+    without id stays only if no row of its class has one.
+    """
+    keyed = stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("key")), "keyed-rows")
+    classes = near_duplicate_classes(keyed.select(F.col("key").alias("doc_id"), "document.text")).withColumnRenamed("doc_id", "key")
+    place = F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "key")
+    members = stored(keyed.select("key", place.alias("place")).join(classes, "key"), "class-members")
+    kept = members.groupBy("class_id").agg(F.min("place").alias("first")).select("first.key")
+    copies = members.select("key").join(kept, "key", "left_anti")
+    return keyed.join(copies, "key", "left_anti").select("document.*")
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

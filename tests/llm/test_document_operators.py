@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from starlens.llm import (byte_pairs, language, licences, near_duplicates, packing, pieces, prob_minhash, quality,
                           repeated_text, spot_signatures, token_counts, url_filters)
 
@@ -125,6 +126,18 @@ def test_copies_that_drift_from_a_common_text_match_brute_force(spark):
     assert found == expected
 
 
+def test_repeated_rows_and_rows_without_id_keep_one_text(spark):
+    rng = random.Random(12)
+    one, two, three, alone = (sentence(rng, 120) for _ in range(4))
+    rows = [(1, one), (1, one), (None, two), (None, two), (None, three), (9, three), (7, three), (4, alone), (4, sentence(rng, 120))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.near_dedup(spark, docs, "")
+    assert left.columns == docs.columns
+    wanted = Counter([(1, one), (None, two), (7, three), *rows[-2:]])
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == wanted
+    assert Counter((r.doc_id, r.text) for r in corpus_pipeline.repeated_passages(spark, left, "").collect()) == wanted
+
+
 def test_sketch_agreement_estimates_weighted_likeness():
     elements = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     weights = np.where(np.arange(300) < 100, 3.0, 1.0)
