@@ -1,19 +1,28 @@
 """Finds licence notices in texts by comparing passages with templates.
 
-A passage is a line, or a paragraph (lines without a blank one between them). Passages and templates
-are normalised to lower-case words and compared by the Dice coefficient of their word pairs: twice the
-shared pairs over all pairs of both. Two sets can only reach a given Dice coefficient if their sizes
-are close, so most passages are dropped by their size alone before any pair is made.
+A passage is a line, a sentence, a paragraph (lines without a blank one between them), or any run of words in
+a paragraph up to the length of the template, so a notice is found inside a longer line too. Passages and
+templates are normalised to lower-case words and compared by the Dice coefficient of their word pairs: twice
+the shared pairs over all pairs of both. Two sets can only reach a given Dice coefficient if their sizes are
+close and most pairs are shared, so nearly all texts are dropped before any passage is made.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import re
+from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain
+from pathlib import Path
 
-from starlens.llm.tables import once
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SIMILARITY = 0.8
+#: Paragraphs of a licence text with fewer words are headings.
+HEADING_WORDS = 8
 #: Short public notices by which a work names its licence; the names are SPDX identifiers where one exists.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -26,60 +35,135 @@ TEMPLATES = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    *((name, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+             "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
+             "(at your option) any later version.") for name, kind in (("LGPL-3.0", "Lesser"), ("AGPL-3.0", "Affero"))),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((f"CC-BY-{name}-4.0", f"This work is licensed under a Creative Commons Attribution-{terms} 4.0 International License.")
+      for name, terms in (("SA", "ShareAlike"), ("NC", "NonCommercial"), ("ND", "NoDerivatives"),
+                          ("NC-SA", "NonCommercial-ShareAlike"), ("NC-ND", "NonCommercial-NoDerivatives"))),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
     ("all-rights-reserved", "All rights reserved."),
 ]
 
 
-def normalised_words(passage: Column) -> Column:
-    """Letters and digits in lower case, cut at everything else."""
-    return F.array_remove(F.split(F.lower(passage), r"[^\p{L}\p{N}]+"), "")
+_WORD = re.compile(r"[^\W_]+")
+_PARAGRAPH, _LINE, _SENTENCE = (re.compile(p) for p in (r"\n\s*\n", r"\n", r"[.!?][\"')]*\s+|\n\s*\n"))
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Every paragraph of the licence texts beside this module, under the name of its file.
+
+    Headings are left out. A paragraph that several licences share names none of them: its name is empty.
+    """
+    found: dict[tuple[str, ...], list[tuple[str, str]]] = {}
+    for file in sorted(Path(__file__).with_name("licence_texts").glob("*.txt")):
+        for paragraph in dict.fromkeys(_PARAGRAPH.split(file.read_text(encoding="utf-8"))):
+            words = tuple(_WORD.findall(paragraph.lower()))
+            if len(words) >= HEADING_WORDS:
+                found.setdefault(words, []).append((file.stem, paragraph))
+    return [(same[0][0] if len({name for name, _ in same}) == 1 else "", same[0][1]) for same in found.values()]
+
+
+def word_pairs(words: list[str]) -> list[tuple[str, str]]:
+    """The pairs of neighbouring words; a single word counts as a pair with nothing."""
+    return list(zip(words, words[1:])) if len(words) > 1 else [(w, "") for w in words]
 
 
-def word_pairs(words: Column) -> Column:
-    """The different pairs of neighbouring words; a single word counts as a pair with nothing."""
-    n = F.greatest(F.size(words) - 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(0), n - 1), lambda i: F.concat_ws(
-        " ", F.get(words, i), F.get(words, i + 1))))
+class Matcher:
+    """Finds passages that are like one of the templates."""
+
+    def __init__(self, templates: list[tuple[str, str]], similarity: float):
+        words = [_WORD.findall(template.lower()) for _, template in templates]
+        self._known = [(name, len(w), len(set(word_pairs(w)))) for (name, _), w in zip(templates, words)]
+        self._similarity, self._least = similarity, similarity / (2 - similarity)
+        self._having: dict[tuple[str, str], list[int]] = {}
+        for number, w in enumerate(words):
+            for pair in set(word_pairs(w)):
+                self._having.setdefault(pair, []).append(number)
+        self._single = any(len(w) == 1 for w in words)
+
+    def _candidates(self, words: list[str]) -> set[int]:
+        """Templates of which the text has enough pairs anywhere."""
+        pairs = self._having.keys() & set(zip(words, words[1:]))
+        if self._single or len(words) == 1:
+            pairs |= self._having.keys() & {(w, "") for w in words}
+        counts = Counter(chain.from_iterable(map(self._having.__getitem__, pairs)))
+        return {t for t, n in counts.items() if n >= self._least * self._known[t][2]}
+
+    def find(self, text: str) -> list[tuple[str, str, float]]:
+        """Passage, licence and Dice coefficient of every match; of those that overlap, the most alike.
+
+        A template without a name takes its passages from the others, and is not reported.
+        """
+        near = self._candidates(_WORD.findall(text.lower()))
+        if not near:
+            return []
+        places = [m.span() for m in _WORD.finditer(text)]
+        words, starts = [text[a:b].lower() for a, b in places], [a for a, _ in places]
+        hits: dict[int, list[int]] = {t: [] for t in near}
+        for i, word in enumerate(words):
+            for pair in ((word, words[i + 1] if i + 1 < len(words) else None), (word, "")):
+                for t in self._having.get(pair, ()):
+                    if t in near:
+                        hits[t].append(i)
+
+        def cut(separator: re.Pattern) -> list[tuple[int, int]]:
+            edges = [0, *(bisect_left(starts, m.start()) for m in separator.finditer(text)), len(words)]
+            return [(a, b) for a, b in zip(edges, edges[1:]) if a < b]
+
+        paragraphs = cut(_PARAGRAPH)
+        ends = [b for _, b in paragraphs]
+        whole = {span: len(set(word_pairs(words[slice(*span)]))) for span in {*paragraphs, *cut(_LINE), *cut(_SENTENCE)}}
+        matches = []
+        for t in near:
+            name, length, size = self._known[t]
+            # What follows the last shared pair only makes a window less alike.
+            windows = {(i, min(hits[t][bisect_left(hits[t], i + max(length - 1, 1)) - 1] + min(length, 2),
+                               ends[bisect_right(ends, i)])) for i in hits[t]}
+            for a, b in {*windows, *(s for s, n in whole.items() if self._least * size <= n <= size / self._least)}:
+                shared = hits[t][bisect_left(hits[t], a):bisect_left(hits[t], max(b - 1, a + 1))]
+                if len(shared) >= self._least * size:
+                    pairs = set(word_pairs(words[a:b]))
+                    common = sum(t in self._having.get(pair, ()) for pair in pairs)
+                    dice = 2 * common / (size + len(pairs))
+                    if dice >= self._similarity:
+                        matches.append((-dice, a - b, name, a, b))
+        taken, found = bytearray(len(words)), []
+        for rank, _, name, a, b in sorted(matches):
+            if not any(taken[a:b]):
+                taken[a:b] = b"\1" * (b - a)
+                if name:
+                    found.append((text[places[a][0]:places[b - 1][1]], name, -rank))
+        return found
 
 
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None,
                   similarity: float = SIMILARITY) -> DataFrame:
     """One row per passage that matches a licence: ``doc_id``, ``passage``, ``licence`` and ``dice``.
 
-    Of several templates the most alike wins, then the first by name. A passage that a document
-    repeats is found once. Null and empty texts match nothing. Rows without an id are searched too;
+    Of matches that overlap the most alike wins, then the longest, then the first by name. A passage that a
+    document repeats is found once. Null and empty texts match nothing. Rows without an id are searched too;
     rows that repeat an id count as one document. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(templates or TEMPLATES, "licence string, template string").select(
-        "licence", "template", word_pairs(normalised_words(F.col("template"))).alias("pairs")).withColumn(
-        "template_size", F.size("pairs"))
-    sizes = known.agg(F.min("template_size"), F.max("template_size")).first()
-    reach = similarity / (2 - similarity)
-    text = F.coalesce("text", F.lit(""))
-    passages = docs.select("doc_id", F.explode(F.array_distinct(F.concat(
-        F.split(text, "\n"), F.filter(F.split(text, r"\n\s*\n"), lambda p: p.contains("\n"))))).alias("passage"))
-    # Words that differ make at least as many different pairs, less one: long passages go before pairs are made.
-    words, least, most = F.col("words"), int(sizes[0] * reach), int(sizes[1] / reach)
-    sized = (passages.select("doc_id", "passage", once(normalised_words(F.col("passage"))).alias("words"))
-             .where((F.size(words) >= least) & (F.size(words) > 0) & (F.size(F.array_distinct(words)) - 1 <= most))
-             .select("doc_id", "passage", once(word_pairs(words)).alias("pairs"))
-             .withColumn("size", F.size("pairs")).where(F.col("size").between(least, most)))
-    single = known.select("licence", "template", "template_size", F.explode("pairs").alias("pair"))
-    near = F.least("size", "template_size") >= reach * F.greatest("size", "template_size")
-    shared = (sized.select("doc_id", "passage", "size", F.explode("pairs").alias("pair")).join(F.broadcast(single), "pair")
-              .where(near).groupBy("doc_id", "passage", "licence", "template")
-              .agg((2 * F.count("*") / F.first(F.col("size") + F.col("template_size"))).alias("dice")))
-    return (shared.where(F.col("dice") >= similarity).groupBy("doc_id", "passage")
-            .agg(F.min(F.struct((-F.col("dice")).alias("rank"), "licence")).alias("best"))
-            .select("doc_id", "passage", "best.licence", (-F.col("best.rank")).alias("dice")))
+    known = templates or [*TEMPLATES, *full_texts()]
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        matcher = Matcher(known, similarity)
+        for batch in batches:
+            ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
+            rows = [(i, *match) for i, text in zip(ids, batch["text"]) for match in matcher.find(text)]
+            yield pd.DataFrame(rows, columns=["doc_id", "passage", "licence", "dice"]).astype({"doc_id": "Int64"})
+
+    return (docs.where("text IS NOT NULL").select("doc_id", "text")
+            .mapInPandas(search, "doc_id long, passage string, licence string, dice double").distinct())
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:

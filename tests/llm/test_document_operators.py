@@ -5,6 +5,7 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -233,6 +234,24 @@ def test_licence_notices_are_found_in_any_case_and_punctuation(spark, no_docs):
     assert licences.find_licences(no_docs).count() == 0
 
 
+def test_licences_are_found_inside_lines_and_as_full_texts(spark):
+    folder = Path(licences.__file__).with_name("licence_texts")
+    texts = {f.stem: f.read_text(encoding="utf-8") for f in folder.glob("*.txt")}
+    names = sorted(texts)
+    notices = [("Copyright 2024 Example Inc. All rights reserved.", "all-rights-reserved"),
+               ("The code on this page is released under the MIT License.", "MIT"),
+               ("It is licensed under the GNU General Public License version 3 and was first published here.", "GPL-3.0"),
+               ("Permission to enter the software fair is granted free of charge to any person.", None)]
+    rows = [*((i, texts[name]) for i, name in enumerate(names)), *((100 + i, text) for i, (text, _) in enumerate(notices)),
+            (200, texts["MIT"].split("\n\n")[0])]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "licence").distinct()
+    assert {tuple(r) for r in found.collect()} == {*enumerate(names), *((100 + i, name) for i, (_, name) in enumerate(notices) if name),
+                                                   (200, "MIT")}
+    single = licences.find_licences(spark.createDataFrame([(1, "Copyleft"), (2, "so copyleft it is")], "doc_id long, text string"),
+                                    [("copyleft", "Copyleft")])
+    assert {r.doc_id for r in single.collect()} == {1, 2}
+
+
 def test_similar_fingerprints_match_brute_force(docs, no_docs):
     signed = docs.where("doc_id IS NOT NULL").select("doc_id", spot_signatures.signatures(F.col("text")).alias("s")).distinct()
     sets = {}
