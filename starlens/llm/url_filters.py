@@ -3,7 +3,7 @@
 A list is a log of dated entries: from a day on, a target is blocked, allowed or no longer listed. Each
 entry holds until the next one for the same target, so the log becomes validity intervals, and every
 capture is judged by the intervals that hold when it was fetched. A target is a domain, with all its
-subdomains, or a domain and the first part of a path. The longest target that holds decides.
+subdomains, a host with the leading parts of a path, or a whole URL. The longest target that holds decides.
 """
 
 from __future__ import annotations
@@ -18,17 +18,38 @@ PERIOD_DAYS = 30
 _NONE = "array<string>"
 
 
+def _host(url: Column) -> Column:
+    found = F.regexp_extract(url, r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)
+    return F.regexp_replace(found, r"\.+$", "")
+
+
+def _path(url: Column) -> Column:
+    return F.array_remove(F.split(F.regexp_extract(url, r"^[^/]*//[^/?#]*(/[^?#]*)", 1), "/"), "")
+
+
+def _whole(url: Column) -> Column:
+    return F.concat(F.concat_ws("/", _host(url), _path(url)), F.regexp_extract(url, r"^[^?#]*(\?[^#]+)", 1))
+
+
 def url_targets(url: Column) -> Column:
-    """All targets that cover a URL: its host, the domains above it, and its host with the first path part.
+    """All targets that cover a URL: its host, the domains above it, and its host with every leading part of the path.
 
-    Scheme, user, port, case and a final dot don't matter. Null and text without a host have none.
+    The last one is the whole URL with its query. Scheme, user, port, case, a final dot, repeated or final slashes
+    and fragments don't matter. Null and text without a host have none.
     """
-    parts = F.lower(F.regexp_extract(F.trim(url), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    host = F.split(F.regexp_replace(parts, r"\.+$", ""), r"\.")
+    url = F.lower(F.trim(url))
+    name, path = _host(url), _path(url)
+    host = F.split(name, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(host)), lambda i: F.array_join(F.slice(host, i, F.size(host)), "."))
-    first = F.regexp_extract(F.trim(url), r"^[^/]*//[^/?#]*(/[^/?#]+)", 1)
-    path = F.when(first != "", F.array(F.concat(F.array_join(host, "."), first))).otherwise(F.array().cast(_NONE))
-    return F.when(parts != "", F.array_distinct(F.concat(domains, path))).otherwise(F.array().cast(_NONE))
+    paths = F.transform(path, lambda _, i: F.concat_ws("/", name, F.slice(path, F.lit(1), i + 1)))
+    return F.when(name != "", F.array_distinct(F.concat(domains, paths, F.array(_whole(url))))).otherwise(F.array().cast(_NONE))
+
+
+def listed_target(target: Column) -> Column:
+    """A list entry in the form of ``url_targets``; it can be a domain, a domain with a path, or a URL."""
+    plain = F.lower(F.trim(target))
+    url = F.when(plain.rlike(r"^(?:[a-z][a-z0-9+.-]*:)?//"), plain).otherwise(F.concat(F.lit("//"), plain))
+    return F.when(_host(url) != "", _whole(url))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -38,8 +59,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     blocking wins over allowing and allowing over unlisting. Entries with a null do nothing.
     """
     rank = F.when(F.col("action") == BLOCK, 2).when(F.col("action") == ALLOW, 1).otherwise(0)
-    dated = (entries.dropna(subset=["target", "action", "listed_at"])
-             .groupBy(F.lower("target").alias("target"), F.col("listed_at").alias("since"))
+    dated = (entries.withColumn("target", listed_target(F.col("target"))).dropna(subset=["target", "action", "listed_at"])
+             .groupBy("target", F.col("listed_at").alias("since"))
              .agg(F.max_by("action", rank).alias("action")))
     until = F.lead("since").over(Window.partitionBy("target").orderBy("since"))
     return dated.withColumn("until", until).where(F.col("action") != UNLIST)

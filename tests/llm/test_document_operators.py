@@ -288,3 +288,15 @@ def test_captures_are_judged_by_the_entries_of_their_time(spark):
     assert found == {1: ("allow", None), 2: ("block", "example.com"), 3: ("allow", "a.example.com"), 4: ("allow", None),
                      5: ("block", "b.org/x"), 6: ("allow", None), 7: ("allow", None), 8: ("allow", None), None: ("allow", None)}
     assert url_filters.judge_captures(captures.limit(0), log).count() == 0
+
+
+def test_listed_paths_match_in_any_case_and_depth(spark):
+    entries = [("b.org/Users", "block"), ("b.org/users/1/Public/", "allow"), ("https://c.net:443/a/b?Id=7#top", "block"), ("", "block")]
+    seen = [(1, "http://b.org/Users/1"), (2, "http://b.org/users/1/public/x"), (3, "http://b.org/users/1/publicity"),
+            (4, "http://c.net/A/b?id=7"), (5, "http://c.net/a/b?id=8"), (6, "http://c.net/a/b"), (7, "http://b.org//USERS/")]
+    when = F.lit("2024-01-01").cast("timestamp")
+    log = spark.createDataFrame(entries, "target string, action string").withColumn("listed_at", when)
+    captures = spark.createDataFrame(seen, "page_id long, url string").withColumn("fetched_at", when)
+    found = {r.page_id: (r.action, r.target) for r in url_filters.judge_captures(captures, log).collect()}
+    users, public = ("block", "b.org/users"), ("allow", "b.org/users/1/public")
+    assert found == {1: users, 2: public, 3: users, 4: ("block", "c.net/a/b?id=7"), 5: ("allow", None), 6: ("allow", None), 7: users}
