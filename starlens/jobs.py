@@ -14,9 +14,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.plans import awards, checks, lines, loading, refresh
+from starlens.plans import awards, checks, lines, loading, merging, refresh
 from starlens.session import pin, work_dir
-from starlens.sources.award_lines import read_award_csv, read_landed_lines
+from starlens.sources.award_csv import read_award_csv, write_award_csv
+from starlens.sources.award_lines import read_landed_lines
 from starlens.sources.star_tables import StarStore, read_star_files, register_star_views
 
 AWARD_LINES = "award_rows"
@@ -168,6 +169,34 @@ def build_star(spark, data_dir, out_dir: str | None = None, delivery: str = "par
     return result.awards
 
 
+def load_csv_delivery(spark, data_dir, out_dir: str | None = None):
+    """First load of a folder of headed CSV files into a new star; the written awards, each with its ``record``.
+
+    ``record`` is the place of the award's record in the whole delivery, from 1. A file that lacks a column, or a record
+    with too many fields, stops the load before any table is written. Left-out records go to ``_quarantine``.
+    """
+    out_dir = out_dir or work_dir(spark, "star")
+    result = loading.build_star(read_award_csv(spark, data_dir), StarStore(spark, out_dir),
+                                quarantine_path=os.path.join(out_dir, "_quarantine"))
+    return result.awards.withColumnRenamed("src_row", "record")
+
+
+def export_award_csv(spark, data_dir, out_dir: str | None = None):
+    """Write the stored awards as headed CSV files in a delivery's format; the records read back from them, typed."""
+    path = out_dir or work_dir(spark, "award-csv")
+    write_award_csv(loading.delivery_records(stored_star(spark, data_dir)), path)
+    return loading.typed_records(read_award_csv(spark, path))
+
+
+def merge_spelling_variants(spark, data_dir, out_dir: str | None = None, delivery: str = "parquet"):
+    """Load the delivered lines into a new star and merge what differs only in spelling; its awards with their texts."""
+    out_dir = out_dir or work_dir(spark, "merged-star")
+    store = StarStore(spark, out_dir)
+    loading.build_star(award_lines(spark, data_dir, delivery), store)
+    merging.merge_spelling_variants(store)
+    return merging.awards_with_texts(store.read())
+
+
 def append_batch_to_star(spark, data_dir, out_dir: str | None = None, delivery: str = "parquet"):
     """Append the delivered lines to the stored star; returns the added awards."""
     store = StarStore(spark, out_dir or work_dir(spark, "append"), base=stored_star(spark, data_dir))

@@ -31,36 +31,11 @@ LINE_SCHEMA = T.StructType(
     + [T.StructField(c, T.StringType(), True) for c in DATA_COLUMNS]
 )
 
-CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in DATA_COLUMNS])
-
-
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Landed award lines stored as Parquet, read with the declared line schema."""
     return spark.read.schema(LINE_SCHEMA).parquet(path)
 
 
-def read_award_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed award CSV, every column as text, numbered in file order.
-
-    ``src_row`` follows file order: each input split is numbered by
-    ``monotonically_increasing_id`` as it is scanned, which preserves the
-    split's line order, and splits are ordered by file path and start offset.
-    Doubled quotes inside quoted fields are read as one quote.
-    """
-    raw = (spark.read.schema(CSV_SCHEMA)
-           .option("header", True).option("escape", '"').option("multiLine", False)
-           .option("nullValue", None).option("emptyValue", "")
-           .csv(path)
-           .select("*", F.col("_metadata.file_path").alias("src_file"),
-                   F.col("_metadata.file_block_start").alias("_block"),
-                   F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-                   F.monotonically_increasing_id().alias("_scan_id")))
-    from starlens.operators.sequence import dense_number
-
-    numbered = dense_number(raw, ["src_file", "_block", "_scan_id"], "src_row")
-    return numbered.select(*LINEAGE_COLUMNS, *DATA_COLUMNS)
-
-
 def read_award_lines(lines: DataFrame, tokens=MISSING_TOKENS) -> DataFrame:
     """Award lines as text, with NULL in place of missing-value tokens and the order kept in ``src_row``.
 
