@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlens.llm.tables import stored
+from starlens.operators.joins import bounded_broadcast
 
 #: A term counts for a language if so many of its documents hold it.
 LEAST_DOCUMENTS = 3
@@ -27,7 +28,9 @@ TOP = 200
 #: Shares are whole numbers of this part, so that sums don't depend on their order.
 UNIT = 1_000_000_000
 #: Distinct terms that a task counts before it passes them on, and counts that are compared at once.
-HELD, BLOCK_ROWS = 400_000, 250_000
+HELD, BLOCK_TERMS = 500_000, 50_000
+#: A task counts fewer than 2**40 occurrences before it passes them on.
+PLACE_BITS = 40
 #: Bytes of a long text that are cut into terms at once.
 SLICE = 4 << 20
 #: ASCII letters in lower case, bytes of other characters as they are, and spaces for the rest.
@@ -45,31 +48,52 @@ def terms(text: str) -> Iterator[list[bytes]]:
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
-    """(lang, source, term, n, docs): occurrences and documents, counted within each task only."""
+    """(lang, term, counts): for each term the documents with it, and its occurrences in each source.
+
+    They are counted within each task only, and packed as numbers with the ``place`` of the source above PLACE_BITS;
+    place 0 is for the documents.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[tuple[str, str], tuple[Counter, Counter]] = {}
+        held: dict[str, dict[int, Counter]] = {}
 
         def passed_on() -> Iterator[pd.DataFrame]:
-            for (lang, source), (n, docs) in held.items():
-                if n:
-                    yield pd.DataFrame({"lang": lang, "source": source, "term": [t.decode() for t in n],
-                                        "n": list(n.values()), "docs": [docs[t] for t in n]})
+            for lang, places in held.items():
+                rows: dict[bytes, list[int]] = {term: [] for term in places[0]}
+                for place, own in places.items():
+                    for term, n in own.items():
+                        rows[term].append((place << PLACE_BITS) + n)
+                if rows:
+                    yield pd.DataFrame({"lang": lang, "term": [t.decode() for t in rows], "counts": list(rows.values())})
             held.clear()
 
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
-                n, docs = held.setdefault((lang, source), (Counter(), Counter()))
-                seen = set()
+            for lang, place, text in zip(batch["lang"], batch["place"], batch["text"]):
+                places = held.setdefault(lang, {0: Counter()})
+                own, seen = places.setdefault(place, Counter()), set()
                 for found in terms(text):
-                    n.update(found)
+                    own.update(found)
                     seen.update(found)
-                docs.update(seen)
-            if sum(len(n) for n, _ in held.values()) > HELD:
+                places[0].update(seen)
+            if sum(len(own) for places in held.values() for own in places.values()) > HELD:
                 yield from passed_on()
         yield from passed_on()
 
-    return docs.select(*[_filled(c) for c in ("lang", "source", "text")]).mapInPandas(
-        count, "lang string, source string, term string, n long, docs long")
+    return docs.select("lang", "place", "text").mapInPandas(count, "lang string, term string, counts array<long>")
+
+
+def _summed(parts: DataFrame, key: str) -> DataFrame:
+    """(lang, key, places, ns): what all tasks counted for each term that enough documents hold.
+
+    Rows move once, to the task of their term. What follows there needs no other shuffle.
+    """
+    each = parts.select("lang", key, "counts").repartition("lang", key).select("lang", key, F.explode("counts").alias("count"))
+    sums = each.groupBy("lang", key, F.shiftright("count", PLACE_BITS).cast("int").alias("place")).agg(
+        F.sum(F.col("count").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))).alias("n"))
+    rows = sums.groupBy("lang", key).agg(
+        F.max(F.when(F.col("place") == 0, F.col("n"))).alias("docs"),
+        F.collect_list(F.when(F.col("place") > 0, F.struct("place", "n"))).alias("counts"))
+    return rows.where(F.col("docs") >= LEAST_DOCUMENTS).select(
+        "lang", key, F.col("counts.place").alias("places"), F.col("counts.n").alias("ns"))
 
 
 def _filled(column: str) -> Column:
@@ -90,26 +114,26 @@ def divergence(share: np.ndarray, other: np.ndarray) -> np.ndarray:
     return (share - other) ** 2 // other
 
 
-def _compare(lang: str, counts: pd.DataFrame, groups: pd.DataFrame) -> pd.DataFrame:
+def _compare(lang: str, terms: pd.DataFrame, groups: pd.DataFrame) -> pd.DataFrame:
     """For some terms of a language: what they add to the distance of each pair of its sources, and the terms
     with the largest excess in each source (with all that tie with the last)."""
-    names, totals = groups["source"].to_numpy(), groups["total"].to_numpy(np.int64)
+    groups = groups.sort_values("place")
+    names, totals = groups["source"].to_numpy(object), groups["total"].to_numpy(np.int64)
     size = int(groups["terms"].iloc[0]) if len(groups) else 0
     pairs, out = np.zeros((len(names), len(names)), np.int64), []
-    counts = counts.assign(place=pd.Index(names).get_indexer(counts["source"]),
-                           term=counts.groupby(["digest", "split"], dropna=False).ngroup()).sort_values("term")
-    step = max(1, 2_000_000 // max(1, len(names)))
-    for first in range(0, int(counts["term"].max()) + 1 if len(counts) else 0, step):
-        a, b = np.searchsorted(counts["term"], [first, first + step])
-        rows = counts.iloc[a:b]
-        n = np.zeros((rows["term"].iloc[-1] - first + 1, len(names)), np.int64)
-        n[rows["term"] - first, rows["place"]] = rows["n"]
+    for first in range(0, len(terms), step := max(1, 2_000_000 // max(1, len(names)))):
+        rows = terms.iloc[first:first + step]
+        term = np.repeat(np.arange(len(rows)), rows["places"].map(len))
+        place = np.searchsorted(groups["place"], np.concatenate(list(rows["places"])))
+        n = np.zeros((len(rows), len(names)), np.int64)
+        n[term, place] = np.concatenate(list(rows["ns"]))
         share = shares(n + 1, totals + size)
         usual = shares(n.sum(1) + 1, totals.sum() + size)
         for k in range(len(names)):
             pairs[:, k] += divergence(share, share[:, k:k + 1]).sum(0)
-        own, base = share[rows["term"] - first, rows["place"]], usual[rows["term"] - first]
-        more = rows[["source", "digest", "split"]].astype({"digest": "Int64"}).assign(value=divergence(own, base))[own > base]
+        own, base = share[term, place], usual[term]
+        more = pd.DataFrame({"source": names[place], "digest": rows["digest"].astype("Int64").array[term],
+                             "split": rows["split"].to_numpy(object)[term], "value": divergence(own, base)})[own > base]
         out.append(more[more.groupby("source")["value"].rank(method="min", ascending=False) <= TOP])
     one, two = np.nonzero(~np.eye(len(names), dtype=bool))
     out.append(pd.DataFrame({"source": names[one], "other": names[two], "value": pairs[one, two],
@@ -130,33 +154,32 @@ def audit_sources(docs: DataFrame, digest: Column | None = None) -> DataFrame:
     Null texts, languages and sources count as empty ones. Sources without terms are compared too. Repeated rows
     count as often as they occur. Other columns are ignored. ``digest`` may replace the digest of ``term``.
     """
-    digest = F.xxhash64("term") if digest is None else digest
-    parts = stored(count_terms(docs).withColumn("digest", digest.cast("long")), "term-counts")
-    frequent = parts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(
-        F.col("docs") >= LEAST_DOCUMENTS).select("lang", "digest")
-    texts = stored(parts.join(frequent, ["lang", "digest"], "left_semi").groupBy("lang", "digest").agg(
-        F.min("term").alias("low"), F.max("term").alias("high")), "term-texts")
+    digest = (F.xxhash64("term") if digest is None else digest).cast("long").alias("digest")
+    rows = docs.select(*map(_filled, ("lang", "source", "text")))
+    sources = stored(rows.select("lang", "source").distinct().withColumn(
+        "place", F.row_number().over(Window.partitionBy("lang").orderBy("source"))), "sources")
+    parts = stored(count_terms(rows.join(bounded_broadcast(sources), ["lang", "source"])), "term-counts").select("*", digest)
+    frequent = stored(_summed(parts, "digest"), "frequent-terms")
+    texts = stored(parts.select("lang", "digest", "term").join(frequent.select("lang", "digest"), ["lang", "digest"], "left_semi")
+                   .groupBy("lang", "digest").agg(F.min("term").alias("low"), F.max("term").alias("high")), "term-texts")
     clashes = texts.where("low <> high").select("lang", "digest")
-    whole = parts.join(texts.where("low = high").select("lang", "digest"), ["lang", "digest"], "left_semi").select(
-        "lang", "source", "digest", "n", F.lit(None).cast("string").alias("split"))
-    split = parts.join(clashes, ["lang", "digest"], "left_semi")
-    common = split.groupBy("lang", "term").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= LEAST_DOCUMENTS)
-    split = split.join(common.select("lang", "term"), ["lang", "term"], "left_semi").withColumnRenamed("term", "split")
-    counts = stored(whole.unionByName(split.select(whole.columns)).groupBy("lang", "source", "digest", "split").agg(
-        F.sum("n").alias("n")), "kept-terms")
-
-    sizes = counts.select("lang", "digest", "split").distinct().groupBy("lang").agg(F.count("*").alias("terms"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = stored(docs.select(_filled("lang"), _filled("source")).distinct().join(
-        totals, ["lang", "source"], "left").join(sizes, "lang", "left").fillna(0, ["total", "terms"]), "sources")
-
-    blocks = -(-counts.count() // BLOCK_ROWS) or 1
-    block = F.pmod(F.xxhash64("digest", "split"), F.lit(blocks)).alias("block")
-    compared = stored(counts.select("*", block).groupBy("lang", "block").cogroup(
+    split = _summed(parts.join(clashes, ["lang", "digest"], "left_semi"), "term").withColumnRenamed("term", "split")
+    kept = stored(frequent.join(clashes, ["lang", "digest"], "left_anti").unionByName(
+        split.withColumn("digest", F.xxhash64("split")), allowMissingColumns=True), "kept-terms")
+
+    sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"))
+    totals = kept.select("lang", F.explode(F.arrays_zip("places", "ns")).alias("one")).groupBy(
+        "lang", F.col("one.places").alias("place")).agg(F.sum("one.ns").alias("total"))
+    groups = stored(sources.join(totals, ["lang", "place"], "left").join(sizes, "lang", "left").fillna(
+        0, ["total", "terms"]), "source-totals")
+
+    blocks = -(-kept.count() // BLOCK_TERMS) or 1
+    block = F.pmod(F.xxhash64("digest"), F.lit(blocks)).alias("block")
+    compared = stored(kept.select("*", block).groupBy("lang", "block").cogroup(
         groups.where("terms > 0").select("*", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"))
         .groupBy("lang", "block")).applyInPandas(
         lambda key, rows, sources: _compare(key[0], rows, sources),
-        "lang string, source string, other string, digest long, split string, value long"), "compared-sources")
+        "lang string, source string, other string, split string, digest long, value long"), "compared-sources")
 
     ranked = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     others = groups.select("lang", F.col("source").alias("item"))
@@ -167,7 +190,7 @@ def audit_sources(docs: DataFrame, digest: Column | None = None) -> DataFrame:
              .withColumn("rank", F.row_number().over(ranked)))
     highest = compared.where("other IS NULL").withColumn(
         "place", F.rank().over(Window.partitionBy("lang", "source").orderBy(F.desc("value")))).where(F.col("place") <= TOP)
-    named = (highest.join(texts.select("lang", "digest", "low"), ["lang", "digest"])
+    named = (highest.join(texts.select("lang", "digest", "low"), ["lang", "digest"], "left")
              .withColumn("item", F.coalesce("split", "low"))
              .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= TOP))
     columns = ["item", "value", "rank"]
