@@ -26,11 +26,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm.hashing import BYTE_VALUES, RangeHashes, in_parts, mix
+from starlens.llm.hashing import BYTE_VALUES, RangeHashes, mix
 from starlens.llm.tables import stored
 
 LENGTH = 400
 STEP = 16
+#: Bytes that a task works on at once. Its arrays take about 80 times as much, however long a text is.
+PART = 1 << 19
+#: Enough for a place in the text at hand, which has two parts and a window at most.
+PLACE_BITS = np.uint64(21)
 #: A document row: its id and a hash that tells apart rows which repeat an id.
 ROW = ["doc_id", "version"]
 BLOCK = "doc_id long, version int, lead long, first long, last long, digit long, whole long"
@@ -51,9 +55,8 @@ def lead_windows(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nd
     fits = lasts >= starts
     if not fits.any():
         return (np.zeros(0, np.int64),) * 3
-    bits = np.uint64(n.bit_length())
     places = np.arange(n - run + 1)
-    ranks = (RangeHashes(data).of(places, places + run) >> bits << bits) | places.astype(np.uint64)
+    ranks = (RangeHashes(data).of(places, places + run) >> PLACE_BITS << PLACE_BITS) | places.astype(np.uint64)
     span = length - run + 1
     padded = np.full((-(-len(ranks) // span) + 1) * span, 2**64 - 1, np.uint64)
     padded[:len(ranks)] = ranks
@@ -62,7 +65,7 @@ def lead_windows(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.nd
     behind = np.minimum.accumulate(rows[:, ::-1], 1)[:, ::-1].ravel()
     windows = n - length + 1
     leads = (np.minimum(behind[:windows], ahead[span - 1:span - 1 + windows])
-             & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+             & np.uint64((1 << int(PLACE_BITS)) - 1)).astype(np.int64)
     change = np.zeros(n + 1, np.int64)
     np.add.at(change, starts[fits], 1)
     np.add.at(change, lasts[fits] + 1, -1)
@@ -87,27 +90,42 @@ class _Digits:
 
 
 def _frame(part: pd.DataFrame, owner: np.ndarray, starts: np.ndarray, lead, first, last, digit, whole) -> pd.DataFrame:
+    shift = (part["offset"].to_numpy() - starts)[owner]
     return pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[owner], "version": part["version"].to_numpy()[owner],
-                         "lead": lead - starts[owner], "first": first - starts[owner], "last": last - starts[owner],
-                         "digit": digit, "whole": whole})
+                         "lead": lead + shift, "first": first + shift, "last": last + shift, "digit": digit, "whole": whole})
 
 
-def _joined(part: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    texts = [t.encode() for t in part["text"]]
+def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ends = np.cumsum([len(t) for t in texts])
     return np.frombuffer(b"".join(texts), np.uint8), ends, ends - [len(t) for t in texts]
 
 
-def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parts(batches: Iterator[pd.DataFrame], length: int) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
+    """Rows and their texts, about PART bytes at a time.
+
+    A longer text comes in slices. Each starts at a multiple of PART, its ``offset``, and reaches into the next one
+    as far as the windows do that start in it, so every window lies in exactly one slice.
+    """
     for batch in batches:
-        for part in in_parts([t.encode() for t in batch["text"]]):
-            yield batch.iloc[part]
+        rows, offsets, texts, size = [], [], [], 0
+        for row, text in enumerate(batch["text"]):
+            data = text.encode()
+            for offset in range(0, max(1, len(data) - length + 1), PART):
+                rows.append(row)
+                offsets.append(offset)
+                texts.append(data[offset:offset + PART + length - 1])
+                size += len(texts[-1])
+                if size >= PART:
+                    yield batch.iloc[rows].assign(offset=offsets), texts
+                    rows, offsets, texts, size = [], [], [], 0
+        if rows:
+            yield batch.iloc[rows].assign(offset=offsets), texts
 
 
 def _first_blocks(docs: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _parts(batches):
-            data, ends, starts = _joined(part)
+        for part, texts in _parts(batches, length):
+            data, ends, starts = _joined(texts)
             lead, first, last = lead_windows(data, ends, length)
             if len(lead):
                 found = _Digits(data).of(lead, first, last, lead, lead + max(1, length // 6), length)
@@ -119,11 +137,14 @@ def _first_blocks(docs: DataFrame, length: int) -> DataFrame:
 def _smaller_blocks(docs: DataFrame, blocks: DataFrame, length: int, step: int) -> DataFrame:
     """The blocks cut where the distance from lead to window is a multiple of ``step``."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _parts(batches):
-            data, _, starts = _joined(part)
-            counts = np.array([len(b) // 3 for b in part["blocks"]])
-            owner = np.repeat(np.arange(len(part)), counts)
-            lead, first, last = np.concatenate(list(part["blocks"])).reshape(-1, 3).T + starts[owner]
+        for part, texts in _parts(batches, length):
+            data, _, starts = _joined(texts)
+            own = [b.reshape(-1, 3) for b in part["blocks"]]
+            own = [b[b[:, 1] // PART == offset // PART] - offset for b, offset in zip(own, part["offset"])]
+            owner = np.repeat(np.arange(len(part)), [len(b) for b in own])
+            if not len(owner):
+                continue
+            lead, first, last = np.concatenate(own).T + starts[owner]
             low, high = (lead - last) // step, (lead - first) // step
             n = high - low + 1
             which = np.repeat(np.arange(len(lead)), n)

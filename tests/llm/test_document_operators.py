@@ -300,3 +300,13 @@ def test_listed_paths_match_in_any_case_and_depth(spark):
     found = {r.page_id: (r.action, r.target) for r in url_filters.judge_captures(captures, log).collect()}
     users, public = ("block", "b.org/users"), ("allow", "b.org/users/1/public")
     assert found == {1: users, 2: public, 3: users, 4: ("block", "c.net/a/b?id=7"), 5: ("allow", None), 6: ("allow", None), 7: users}
+
+
+def test_repeats_across_slices_of_a_long_text(spark):
+    rng = random.Random(6)
+    text = "".join(rng.choices("abcdefgh ", k=3 * repeated_text.PART))
+    edge = repeated_text.PART - 500
+    rows = [(1, text), (2, "BEFORE" + text[edge:edge + 1000] + "AFTER"), (3, text[-900:])]
+    found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_removed, r.n_spans, r.kept_text) for r in found} == {
+        1: (1900, 2, text[:edge] + text[edge + 1000:-900]), 2: (1000, 1, "BEFOREAFTER"), 3: (900, 1, "")}
