@@ -1,11 +1,13 @@
 """Byte-level BPE encoding and decoding that encodes each distinct piece of the corpus once.
 
-1. Each block of documents is exploded into pieces and their positions. All positions of a piece in
-   the block travel together, and pieces with the same hash bucket share a row.
-2. Rows meet by bucket, where every distinct piece is encoded once for the whole corpus. A piece as
-   frequent as "the" has one entry for each block, not one for each occurrence.
-3. The ids return to their blocks and are put back by position. Decoding looks the ids up in the table
-   of token bytes.
+1. Each block of documents is exploded into pieces and their positions. Its distinct pieces are dealt to buckets by
+   their hash; positions don't travel with them.
+2. In its bucket, every distinct piece is encoded once for the whole corpus. A piece as frequent as "the" has one
+   entry for each block, not one for each occurrence.
+3. The ids return to their blocks, where they meet the positions, and are put back in order. Decoding looks the ids up
+   in the table of token bytes.
+
+Blocks are exploded twice, once for the pieces and once for the positions: that costs less than to keep either.
 """
 
 from __future__ import annotations
@@ -28,11 +30,14 @@ from starlens.llm.pieces import split_pieces
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 16 << 20
 BUCKETS = 64
-#: ``content`` and ``lengths``: the pieces, one after another, and their characters on the way out; their ids and the
-#: number of these on the way back. ``sizes`` and ``gaps``: how many positions each piece has, and where.
-#: One row of each block, with bucket -1, lists its documents and where their pieces end.
-ENTRY = "block long, bucket int, content binary, lengths binary, sizes binary, gaps binary, docs array<long>, ends array<long>"
-COLUMNS = [c.split()[0] for c in ENTRY.split(", ")]
+#: The pieces of a block in one bucket: ``content`` has them one after another and ``lengths`` their characters on the way
+#: out; their ids and the number of these on the way back.
+PIECES = "block long, bucket int, content binary, lengths binary"
+#: A block of documents: where each one's pieces end, how many positions each distinct piece has, and the gaps between them.
+#: The distinct pieces are in the order of their buckets.
+POSITIONS = "block long, docs array<long>, ends array<long>, sizes binary, gaps binary"
+#: Pieces that a task remembers of a bucket; past this it forgets them all and starts anew.
+REMEMBERED = 300_000
 
 
 def load_ranks(definition: str) -> dict[bytes, int]:
@@ -77,48 +82,60 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return np.concatenate(out)
 
 
-def _explode(docs: DataFrame, buckets: int) -> DataFrame:
+def _blocks(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[tuple]:
+    """Blocks of documents: number, ids, where their pieces end, the distinct pieces, their buckets, and all places.
+
+    A block comes out alike however often it is made, so its pieces can go another way than its positions.
+    """
+    block = TaskContext.get().partitionId() << 40
+    for batch in batches:
+        texts = batch["text"].fillna("")
+        for part in in_parts(list(texts), BLOCK_BYTES):
+            numbers: dict[str, int] = {}
+            stream, ends = [], []
+            for text in texts.iloc[part]:
+                pieces = split_pieces(text)
+                for new in dict.fromkeys(pieces):
+                    numbers.setdefault(new, len(numbers))
+                stream.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
+                ends.append(len(pieces))
+            bucket = np.fromiter((zlib.crc32(p.encode()) % buckets for p in numbers), np.int64, len(numbers))
+            order = np.argsort(bucket, kind="stable")
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
+            yield (block, list(batch["doc_id"].iloc[part]), np.cumsum(ends), np.array(list(numbers), object)[order],
+                   bucket[order], rank[np.concatenate(stream)])
+            block += 1
+
+
+def _pieces(docs: DataFrame, buckets: int) -> DataFrame:
+    """A row for each block and bucket with the distinct pieces that the block has in it."""
     def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            texts = batch["text"].fillna("")
-            for part in in_parts(list(texts), BLOCK_BYTES):
-                numbers: dict[str, int] = {}
-                stream, ends = [], []
-                for text in texts.iloc[part]:
-                    pieces = split_pieces(text)
-                    for new in set(pieces).difference(numbers):
-                        numbers[new] = len(numbers)
-                    stream.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
-                    ends.append(len(pieces))
-                yield pd.DataFrame([(block, -1, None, None, None, None, list(batch["doc_id"].iloc[part]),
-                                     np.cumsum(ends))], columns=COLUMNS)
-                yield pd.DataFrame(_entries(block, numbers, np.concatenate(stream), buckets), columns=COLUMNS)
-                block += 1
-
-    return docs.select("doc_id", "text").mapInPandas(explode, ENTRY)
-
-
-def _entries(block: int, numbers: dict[str, int], stream: np.ndarray, buckets: int) -> Iterator[tuple]:
-    """A row for each bucket with its pieces and, for each, the gaps between its positions."""
-    pieces = np.array(list(numbers), object)
-    bucket = np.fromiter((zlib.crc32(p.encode()) % buckets for p in numbers), np.int64, len(numbers))
-    order = np.argsort(bucket, kind="stable")
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    places = np.argsort(rank[stream], kind="stable")
-    sizes = np.bincount(rank[stream], minlength=len(order))
-    gaps = np.diff(places, prepend=0)
-    firsts = np.cumsum(sizes) - sizes
-    gaps[firsts] = places[firsts]
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    at = np.concatenate([firsts, [len(stream)]])
-    for k, (a, b) in enumerate(zip(edges, edges[1:])):
-        if b > a:
-            own = pieces[order[a:b]]
-            yield (block, k, "".join(own).encode(), pack_numbers(np.fromiter(map(len, own), np.int64, len(own))),
-                   pack_numbers(sizes[a:b]),
-                   pack_numbers(gaps[at[a]:at[b]]), None, None)
+        for block, _, _, pieces, bucket, _ in _blocks(batches, buckets):
+            edges = np.searchsorted(bucket, np.arange(buckets + 1))
+            yield pd.DataFrame([
+                (block, k, "".join(own := pieces[a:b]).encode(), pack_numbers(np.fromiter(map(len, own), np.int64, b - a)))
+                for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a], columns=_names(PIECES))
+
+    return docs.select("doc_id", "text").mapInPandas(explode, PIECES)
+
+
+def _positions(docs: DataFrame, buckets: int) -> DataFrame:
+    """A row for each block with its documents and the places of all pieces."""
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block, ids, ends, pieces, _, places in _blocks(batches, buckets):
+            sizes = np.bincount(places, minlength=len(pieces))
+            places = np.argsort(places, kind="stable")
+            gaps = np.diff(places, prepend=0)
+            firsts = np.cumsum(sizes) - sizes
+            gaps[firsts] = places[firsts]
+            yield pd.DataFrame([(block, ids, ends, pack_numbers(sizes), pack_numbers(gaps))], columns=_names(POSITIONS))
+
+    return docs.select("doc_id", "text").mapInPandas(explode, POSITIONS)
+
+
+def _names(schema: str) -> list[str]:
+    return [c.split()[0] for c in schema.split(", ")]
 
 
 def _encode(entries: DataFrame, definition: str, buckets: int) -> DataFrame:
@@ -131,38 +148,33 @@ def _encode(entries: DataFrame, definition: str, buckets: int) -> DataFrame:
         bucket, known = None, {}
         for batch in batches:
             for row in batch.itertuples(index=False):
-                if row.bucket != bucket:
+                if row.bucket != bucket or len(known) > REMEMBERED:
                     bucket, known = row.bucket, {}
-                if row.content is not None:
-                    text, ends = row.content.decode(), np.cumsum(unpack_numbers(row.lengths)).tolist()
-                    pieces = [text[a:b] for a, b in zip([0, *ends], ends)]
-                    for piece in set(pieces).difference(known):
+                text, ends = row.content.decode(), np.cumsum(unpack_numbers(row.lengths)).tolist()
+                pieces = [text[a:b] for a, b in zip([0, *ends], ends)]
+                for piece in pieces:
+                    if piece not in known:
                         known[piece] = encoding.encode_ordinary(piece)
-                    found = [known[p] for p in pieces]
-                    row = row._replace(content=pack_numbers(np.array([i for one in found for i in one], np.int64)),
-                                       lengths=pack_numbers(np.fromiter(map(len, found), np.int64, len(found))))
-                yield pd.DataFrame([row], columns=COLUMNS)
+                found = [known[p] for p in pieces]
+                yield pd.DataFrame([(row.block, row.bucket, pack_numbers(np.array([i for one in found for i in one], np.int64)),
+                                     pack_numbers(np.fromiter(map(len, found), np.int64, len(found))))], columns=_names(PIECES))
 
-    return entries.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInPandas(encode, ENTRY)
+    return entries.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInPandas(encode, PIECES)
 
 
-def _assemble(rows: pd.DataFrame, token_bytes: np.ndarray, token_starts: np.ndarray) -> pd.DataFrame:
+def _assemble(documents: pd.Series, rows: pd.DataFrame, token_bytes: np.ndarray, token_starts: np.ndarray) -> pd.DataFrame:
     """Puts the ids of a block back by position and decodes them."""
-    documents = rows[rows["bucket"] < 0].iloc[0]
     ends = np.asarray(documents["ends"], np.int64)
+    rows = rows.sort_values("bucket")
+    own = np.concatenate([np.zeros(0, np.int64), *map(unpack_numbers, rows["lengths"])])
+    ids = np.concatenate([np.zeros(0, np.uint32), *(unpack_numbers(c).astype(np.uint32) for c in rows["content"])])
+    sizes, gaps = unpack_numbers(documents["sizes"]), unpack_numbers(documents["gaps"])
+    firsts, sums = np.cumsum(sizes) - sizes, np.cumsum(gaps)
+    places = sums - np.repeat(sums[firsts] - gaps[firsts], sizes)
     starts, lengths = np.zeros((2, ends[-1]), np.int64)
-    ids, size = [], 0
-    for row in rows[rows["bucket"] >= 0].itertuples(index=False):
-        sizes, own = unpack_numbers(row.sizes), unpack_numbers(row.lengths)
-        gaps = unpack_numbers(row.gaps)
-        sums = np.cumsum(gaps)
-        firsts = np.cumsum(sizes) - sizes
-        places = sums - np.repeat(sums[firsts] - gaps[firsts], sizes)
-        starts[places] = np.repeat(np.cumsum(own) - own + size, sizes)
-        lengths[places] = np.repeat(own, sizes)
-        ids.append(unpack_numbers(row.content).astype(np.uint32))
-        size += len(ids[-1])
-    tokens = gather(np.concatenate([*ids, np.zeros(0, np.uint32)]), starts, lengths)
+    starts[places] = np.repeat(np.cumsum(own) - own, sizes)
+    lengths[places] = np.repeat(own, sizes)
+    tokens = gather(ids, starts, lengths)
     widths = np.diff(token_starts)[tokens]
     text = gather(token_bytes, token_starts[tokens], widths)
     token_ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], ends])]
@@ -190,10 +202,11 @@ def encode_documents(docs: DataFrame, definition: str, buckets: int | None = Non
     table = spark.sparkContext.broadcast((np.frombuffer(b"".join(tokens), np.uint8),
                                           np.cumsum([0, *map(len, tokens)])))
 
-    def assemble(rows: pd.DataFrame) -> pd.DataFrame:
-        return _assemble(rows, *table.value)
+    def assemble(documents: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        return _assemble(documents.iloc[0], rows, *table.value)
 
-    return _encode(_explode(docs, buckets), definition, buckets).groupBy("block").applyInPandas(
+    return _positions(docs, buckets).groupBy("block").cogroup(
+        _encode(_pieces(docs, buckets), definition, buckets).groupBy("block")).applyInPandas(
         assemble, "doc_id long, n_tokens long, ids binary, decoded binary")
 
 
