@@ -45,7 +45,7 @@ class RangeHashes:
         return mix((self._sums[end] - self._sums[start]) * self._back[start])
 
 
-def in_parts(texts: list[bytes], most: int = 4 << 20) -> Iterator[slice]:
+def in_parts(texts: list[bytes], most: int = 1 << 20) -> Iterator[slice]:
     """Slices of neighbouring texts of about ``most`` bytes together; a longer text stands alone."""
     start = size = 0
     for i, text in enumerate(texts):
