@@ -30,7 +30,7 @@ from starlens.llm.pieces import load_tokenizer, tokenizer_file, worker_memory
 from starlens.llm.tables import stored
 
 #: Characters of text whose tokens are aligned at once.
-PART = 1 << 20
+PART = 1 << 19
 #: Pairs in the table that every worker has: 16 MB.
 FREQUENT = 1 << 20
 #: Groups with more links are counted by distinct ids, as listing the links would take too much memory.
