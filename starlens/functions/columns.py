@@ -25,8 +25,14 @@ ORIENTATION_PLACEHOLDER = "Na"
 
 # A year written as an optional minus, digits, and an optional point followed by zeros.
 _INT_TEXT = r"^(-?[0-9]+)(\.0+)?\z"
-# A date written year-month-day with a four-digit year.
-_YMD_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+# Whole numbers and decimals as text.
+NUMBER_FORMATS = {"integer": r"^-?[0-9]+\z", "decimal": r"^-?[0-9]+(\.[0-9]+)?\z"}
+# Ways to write a date, with a four-digit year: the shape of the text, and the pattern that reads it.
+DATE_FORMATS = {
+    "yyyy-m-d": (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z", "yyyy-M-d"),
+    "m/d/yyyy": (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "M/d/yyyy"),
+    "d/m/yyyy": (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z", "d/M/yyyy"),
+}
 
 
 def col_(c: str | Column) -> Column:
@@ -46,10 +52,10 @@ def int_from_text(c: str | Column) -> Column:
     return F.when(c.rlike(_INT_TEXT), digits.try_cast("int"))
 
 
-def date_from_ymd_text(c: str | Column) -> Column:
-    """Date from ``yyyy-m-d`` text naming a real calendar day; NULL otherwise."""
-    c = col_(c)
-    return F.when(c.rlike(_YMD_TEXT), F.try_to_date(c, "yyyy-M-d"))
+def date_from_text(c: str | Column, fmt: str = "yyyy-m-d") -> Column:
+    """Date from text in one of DATE_FORMATS that names a real calendar day; NULL otherwise."""
+    c, (shape, pattern) = col_(c), DATE_FORMATS[fmt]
+    return F.when(c.rlike(shape), F.try_to_date(c, pattern))
 
 
 def nan_to_null(c: str | Column) -> Column:

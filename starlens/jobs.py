@@ -73,6 +73,7 @@ awards_by_edition_category = _on_star(awards.awards_by_edition_category)
 shared_category_years = _on_star(awards.shared_category_years)
 multi_category_same_year = _on_star(awards.multi_category_same_year)
 share_by_decade_category = _on_star(awards.share_by_decade_category)
+share_change_like_for_like = _on_star(awards.share_change_like_for_like)
 ethnicity_by_decade = _on_star(awards.ethnicity_by_decade)
 age_by_decade = _on_star(awards.age_by_decade)
 film_award_totals = _on_star(awards.film_award_totals)
@@ -139,6 +140,7 @@ null_profile_clean = _on_lines(lines.null_profile_clean)
 orientation_values_first_seen = _on_lines(lines.orientation_values_first_seen)
 placeholder_count = _on_lines(lines.placeholder_count)
 value_frequencies = _on_lines(lines.value_frequencies)
+detect_column_formats = _on_lines(lines.detect_column_formats)
 edition_year_frequencies = _on_lines(lines.edition_year_frequencies)
 edition_year_range = _on_lines(lines.edition_year_range)
 column_cardinalities = _on_lines(lines.column_cardinalities)

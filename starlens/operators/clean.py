@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import ORIENTATION_PLACEHOLDER, date_from_ymd_text, int_from_text, nan_to_null
+from starlens.functions.columns import ORIENTATION_PLACEHOLDER, date_from_text, int_from_text, nan_to_null
 
 
 def sentinel_to_null(df: DataFrame, column: str, token: str) -> DataFrame:
@@ -17,9 +17,9 @@ def sentinel_to_null(df: DataFrame, column: str, token: str) -> DataFrame:
     return df.withColumn(column, F.nullif(F.col(column), F.lit(token)))
 
 
-def parse_dates(df: DataFrame, column: str) -> DataFrame:
-    """Parse ``yyyy-m-d`` text into a date; anything else, or an impossible day, becomes NULL."""
-    return df.withColumn(column, date_from_ymd_text(column))
+def parse_dates(df: DataFrame, column: str, fmt: str = "yyyy-m-d") -> DataFrame:
+    """Parse text of the format ``fmt`` into a date; anything else, or an impossible day, becomes NULL."""
+    return df.withColumn(column, date_from_text(column, fmt))
 
 
 def parse_int_text(df: DataFrame, columns) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.functions.columns import decade, ratio_half_even
+from starlens.functions.columns import DATE_FORMATS, NUMBER_FORMATS, date_from_text, decade, ratio_half_even
 from starlens.operators.sequence import dense_number
 
 
@@ -65,6 +65,30 @@ def value_counts(df: DataFrame, columns: Sequence[str], count_name: str = "count
     return long.groupBy("column_name", "value").agg(F.count("*").alias(count_name))
 
 
+def column_formats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, format, fits, misfits, chosen): how the present values of text columns read.
+
+    A value counts for every number and date format that the whole of it fits, and as ``text`` if it fits none.
+    ``chosen`` marks the format that most values fit; of equal ones, the first of NUMBER_FORMATS, DATE_FORMATS
+    and ``text``. Formats that no value fits, and columns without values, are left out.
+    """
+    value = F.col("value")
+    reads = {**{name: value.rlike(shape) for name, shape in NUMBER_FORMATS.items()},
+             **{name: date_from_text(value, name).isNotNull() for name in DATE_FORMATS}}
+    formats = [*reads, "text"]
+    long = df.select(_pairs(columns).alias("p")).select("p.*").where(value.isNotNull())
+    read = long.select("column_name", F.array(*reads.values()).alias("reads"))
+    counts = read.groupBy("column_name").agg(
+        F.count("*").alias("present"), *[F.count_if(F.col("reads")[i]).alias(name) for i, name in enumerate(reads)],
+        F.count_if(~F.array_contains("reads", True)).alias("text"))
+    most = F.greatest(*[F.col(f"`{name}`") for name in formats])
+    first = F.coalesce(*[F.when(F.col(f"`{name}`") == most, F.lit(name)) for name in formats])
+    entries = F.array(*[F.struct(F.lit(name).alias("format"), F.col(f"`{name}`").alias("fits")) for name in formats])
+    return (counts.select("column_name", "present", first.alias("first"), F.explode(entries).alias("e")).where("e.fits > 0")
+            .select("column_name", "e.format", "e.fits", (F.col("present") - F.col("e.fits")).alias("misfits"),
+                    (F.col("e.format") == F.col("first")).alias("chosen")))
+
+
 def value_range(df: DataFrame, column: str, low: str = "min", high: str = "max") -> DataFrame:
     """One row: smallest and largest non-null value."""
     return df.agg(F.min(column).alias(low), F.max(column).alias(high))

@@ -194,6 +194,39 @@ FROM (SELECT c.category, CAST(e.year - e.year % 10 AS INTEGER) AS decade, count(
 """
 
 
+def share_change_like_for_like(star: Star, excluded: str = EXCLUDED_ETHNICITY) -> DataFrame:
+    """Per decade: did awards to winners other than ``excluded`` become likelier than ten years earlier, category by category?
+
+    ``odds_ratio`` is the Mantel-Haenszel estimate over the ``categories`` awarded in both decades, above 1 for a rise;
+    ``chi_square`` is its test statistic without continuity correction. Each is NULL where its divisor is 0.
+    """
+    counts = F.struct(F.col("matching").cast("double").alias("yes"), (F.col("total") - F.col("matching")).cast("double").alias("no"))
+    none = F.lit(None).cast("struct<yes:double,no:double>")
+    # Every count stands for its own decade and for the one it is compared with, so one grouping pairs them.
+    uses = F.array(F.struct(F.col("decade"), counts.alias("now"), none.alias("before")),
+                   F.struct((F.col("decade") + 10).alias("decade"), none.alias("now"), counts.alias("before")))
+    both = (share_by_decade_category(star, excluded).select("category", F.explode(uses).alias("u")).groupBy("category", "u.decade")
+            .agg(F.max("u.now").alias("now"), F.max("u.before").alias("before")).where("now IS NOT NULL AND before IS NOT NULL")
+            .selectExpr("decade", "now.yes AS a", "now.no AS b", "before.yes AS c", "before.no AS d",
+                        "now.yes + now.no + before.yes + before.no AS n"))
+    return both.groupBy("decade").agg(
+        F.count("*").alias("categories"), F.expr("try_divide(sum(a * d / n), sum(b * c / n))").alias("odds_ratio"),
+        F.expr("try_divide(power(sum(a) - sum((a + b) * (a + c) / n), 2), "
+               "sum((a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1))))").alias("chi_square"))
+
+
+SHARE_CHANGE_LIKE_FOR_LIKE_SQL = f"""
+WITH s AS ({SHARE_BY_DECADE_CATEGORY_SQL}),
+     t AS (SELECT x.decade, x.matching::DOUBLE AS a, (x.total - x.matching)::DOUBLE AS b, y.matching::DOUBLE AS c,
+                  (y.total - y.matching)::DOUBLE AS d, (x.total + y.total)::DOUBLE AS n
+           FROM s x JOIN s y ON y.category = x.category AND y.decade = x.decade - 10)
+SELECT decade, count(*)::BIGINT AS categories, sum(a * d / n) / nullif(sum(b * c / n), 0) AS odds_ratio,
+       power(sum(a) - sum((a + b) * (a + c) / n), 2)
+       / nullif(sum((a + b) * (c + d) * (a + c) * (b + d) / (n * n * (n - 1))), 0) AS chi_square
+FROM t GROUP BY decade
+"""
+
+
 def ethnicity_by_decade(star: Star) -> DataFrame:
     """Awards per decade and exact winner ethnicity value (NULL is its own value)."""
     per = _per_winner(star, {"edition": ["year"]}, [decade("year").alias("decade")])

@@ -219,6 +219,30 @@ VALUE_FREQUENCIES_SQL = "\nUNION ALL\n".join(
     f"FROM ({READ_AWARD_FILE_SQL}) r GROUP BY {c}" for c in CATEGORICAL_COLUMNS)
 
 
+def detect_column_formats(lines: DataFrame) -> DataFrame:
+    """How the values of every delivered column read: as numbers, as dates of a format, or as text only."""
+    return profile.column_formats(read_award_file(lines), DATA_COLUMNS)
+
+
+DETECT_COLUMN_FORMATS_SQL = f"""
+WITH long AS (UNPIVOT (SELECT * EXCLUDE (src_row) FROM ({READ_AWARD_FILE_SQL}) r)
+              ON {", ".join(DATA_COLUMNS)} INTO NAME column_name VALUE v),
+     reads AS (SELECT column_name, [
+         regexp_full_match(v, '-?[0-9]+'), regexp_full_match(v, '-?[0-9]+(\\.[0-9]+)?'),
+         regexp_full_match(v, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') AND try_strptime(v, '%Y-%m-%d') IS NOT NULL,
+         regexp_full_match(v, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND try_strptime(v, '%m/%d/%Y') IS NOT NULL,
+         regexp_full_match(v, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') AND try_strptime(v, '%d/%m/%Y') IS NOT NULL] AS fit
+         FROM long),
+     fits AS (SELECT column_name, unnest(range(1, 7)) AS place, unnest(list_append(fit, NOT list_contains(fit, true))) AS fits
+              FROM reads),
+     counts AS (SELECT column_name, place, count(*) FILTER (WHERE fits) AS fits, count(*) FILTER (WHERE NOT fits) AS misfits
+                FROM fits GROUP BY ALL)
+SELECT column_name, ['integer', 'decimal', 'yyyy-m-d', 'm/d/yyyy', 'd/m/yyyy', 'text'][place] AS format, fits, misfits,
+       row_number() OVER (PARTITION BY column_name ORDER BY fits DESC, place) = 1 AS chosen
+FROM counts WHERE fits > 0
+"""
+
+
 def edition_year_frequencies(lines: DataFrame) -> DataFrame:
     """(year_edition, lines) per non-null cleaned ceremony year."""
     clean = clean_award_rows(lines)

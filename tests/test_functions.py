@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import (
-    date_from_ymd_text, decade, int_from_text, mapped_value, name_normal_form, null_if_missing,
+    date_from_text, decade, int_from_text, mapped_value, name_normal_form, null_if_missing,
     ratio_half_even, ratio_half_up)
 
 
@@ -48,7 +48,7 @@ def test_text_parsing(spark):
     dates = ["1950-01-05", "1950-1-5", "1931-02-30", "unknown", "03/04/1950", "01950-01-05", "1950-01-05 ",
              "2000-02-29", "1900-02-29", "1950-001-05"]
     df = spark.createDataFrame([(t,) for t in dates], "t string")
-    got = [r.v for r in df.select(date_from_ymd_text("t").alias("v")).collect()]
+    got = [r.v for r in df.select(date_from_text("t").alias("v")).collect()]
     assert got == [datetime.date(1950, 1, 5), datetime.date(1950, 1, 5), None, None, None, None, None,
                    datetime.date(2000, 2, 29), None, None]
 
