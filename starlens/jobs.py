@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.operators.profile import profile_table
 from starlens.plans import awards, checks, lines, loading, merging, refresh
 from starlens.session import pin, work_dir
 from starlens.sources.award_csv import read_award_csv, write_award_csv
@@ -157,6 +158,11 @@ late_lines = _on_lines(lines.late_lines)
 approx_top_titles = _on_lines(lines.approx_top_titles)
 
 
+def profile_any_table(spark, data_dir, table: str = "lineitem"):
+    """Profile every column of one stored table of the folder, whatever its columns are."""
+    return profile_table(spark.read.parquet(os.path.join(data_dir, f"{table}.parquet")))
+
+
 # --------------------------------------------------------------------------- loads
 #
 # Jobs that write take a fresh folder beside the session's checkpoints; the

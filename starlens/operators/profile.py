@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.columns import DATE_FORMATS, NUMBER_FORMATS, date_from_text, decade, ratio_half_even
-from starlens.operators.sequence import dense_number
+from starlens.operators.sequence import dense_number, running_total
+from starlens.session import pin
+
+#: Kinds of columns by the name of their stored type; all others are ``other``.
+KINDS = {"byte": "integer", "short": "integer", "integer": "integer", "long": "integer", "float": "float", "double": "float",
+         "string": "text", "date": "time", "timestamp": "time", "timestamp_ntz": "time"}
 
 
 def _pairs(columns: Sequence[str]) -> Column:
@@ -123,6 +128,59 @@ def numeric_summary(df: DataFrame, column: str) -> DataFrame:
         F.col("_q")[2].alias("q3"), "max")
 
 
+def exact_quartiles(counts: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """(group, q1, median, q3) of values that occur ``count`` times each, interpolated at ``p * (n - 1)``.
+
+    Values are ranked by running totals over range partitions, so no task holds all distinct values of a group.
+    """
+    totals = counts.groupBy(group).agg(F.sum(count).alias("_n"))
+    ranked = running_total(counts, group, value, count, "_end").join(F.broadcast(totals), group)
+    parts = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    ends = []
+    for name, p in parts.items():
+        for side, rank in (("low", F.floor(p * (F.col("_n") - 1))), ("high", F.ceil(p * (F.col("_n") - 1)))):
+            here = (rank < F.col("_end")) & (rank >= F.col("_end") - F.col(count))
+            ends.append(F.max(F.when(here, F.col(value))).alias(f"{name}_{side}"))
+    found = ranked.groupBy(group).agg(F.first("_n").alias("_n"), *ends)
+    share = {name: F.pmod(p * (F.col("_n") - 1), F.lit(1.0)) for name, p in parts.items()}
+    return found.select(group, *[((1 - share[q]) * F.col(f"{q}_low") + share[q] * F.col(f"{q}_high")).alias(q) for q in parts])
+
+
+def profile_table(df: DataFrame) -> DataFrame:
+    """One row per column of any flat table: its kind, missing and distinct values, and for numbers their distribution.
+
+    NULL is missing, and so is NaN in floating columns. Distinct values and quartiles are exact. Mean, sample
+    deviation, range and quartiles are NULL for other kinds than ``integer`` and ``float`` and for columns without values.
+    """
+    names, types = df.columns, [f.dataType.typeName() for f in df.schema.fields]
+    kinds = [KINDS.get(t, "other") for t in types]
+    places = [f"c{i}" for i in range(len(names))]
+    # NaN becomes NULL, and -0.0 becomes 0.0, as the two are equal.
+    present = df.toDF(*places).select(*[F.when(~F.isnan(c), F.col(c) + F.lit(0).cast(t)).alias(c) if k == "float" else F.col(c)
+                                        for c, k, t in zip(places, kinds, types)])
+    nothing = F.lit(None).cast("double")
+    numeric = [k in ("integer", "float") for k in kinds]
+    moments = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
+    row = present.agg(F.count("*").alias("rows"), *[F.struct(
+        F.count(c).alias("present"), *[(f(c).cast("double") if number else nothing).alias(m) for m, f in moments.items()]).alias(c)
+        for c, number in zip(places, numeric)])
+    about = row.select("rows", F.explode(F.array(*[F.struct(
+        F.lit(i + 1).alias("position"), F.lit(names[i]).alias("column_name"), F.lit(kinds[i]).alias("kind"), F.col(c).alias("m"))
+        for i, c in enumerate(places)])).alias("e")).select("rows", "e.*")
+    values = F.array(*[F.struct(
+        F.lit(i + 1).alias("position"), (F.unix_micros(c) if types[i] == "timestamp" else F.col(c)).cast("string").alias("value"),
+        (F.col(c).cast("double") if numeric[i] else nothing).alias("number")) for i, c in enumerate(places)])
+    counts = pin(present.select(F.explode(values).alias("v")).select("v.*").where("value IS NOT NULL")
+                 .groupBy("position", "value").agg(F.count("*").alias("n"), F.first("number").alias("number")))
+    distinct = counts.groupBy("position").agg(F.count("*").alias("distinct_values"))
+    quartiles = exact_quartiles(counts.where("number IS NOT NULL").select("position", "number", "n"), "position", "number", "n")
+    nulls = F.col("rows") - F.col("m.present")
+    return (about.withColumn("nulls", nulls).join(distinct, "position", "left").join(quartiles, "position", "left")
+            .select("column_name", "position", "kind", "nulls", ratio_half_even("nulls", "rows").alias("pct"),
+                    F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), "m.mean", "m.stddev", "m.min",
+                    "q1", "median", "q3", "m.max"))
+
+
 def bucket_counts(df: DataFrame, column: str, counted: str, bucket: str = "decade",
                   count_name: str = "count") -> DataFrame:
     """(bucket, count): non-null ``counted`` values per decade of ``column``; rows with a NULL ``column`` are left out."""

@@ -143,3 +143,17 @@ def exclusive_running_max(df: DataFrame, order: str, value: str, name: str,
         .alias("_sl_carried"))
     out = local.join(F.broadcast(carried), local[_PART] == carried["_e_part"], "left")
     return out.select(order, F.greatest("_sl_before", "_sl_carried").alias(name))
+
+
+def running_total(df: DataFrame, group: str, order: str, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over the rows of the same group up to and with this one in ``order``.
+
+    Each partition carries on from the totals before it, through a table with one row per partition and group in it.
+    """
+    ranged = _ranged(df, [F.col(group), F.col(order)], partitions)
+    local = ranged.withColumn("_sl_sum", F.sum(value).over(Window.partitionBy(_PART, group).orderBy(_POS)))
+    totals = ranged.groupBy(_PART, group).agg(F.sum(value).alias("_sl_total"))
+    before = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.withColumn("_sl_carried", F.coalesce(F.sum("_sl_total").over(before), F.lit(0))).drop("_sl_total")
+    return local.join(F.broadcast(carried), [_PART, group]).select(
+        *df.columns, (F.col("_sl_sum") + F.col("_sl_carried")).alias(name))
