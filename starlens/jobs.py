@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators.profile import profile_table
-from starlens.plans import awards, checks, lines, loading, merging, refresh
+from starlens.plans import awards, checks, kept_reports, lines, loading, matching, merging, refresh, replacing
 from starlens.session import pin, work_dir
 from starlens.sources.award_csv import read_award_csv, write_award_csv
 from starlens.sources.award_lines import read_landed_lines
@@ -211,6 +211,29 @@ def append_batch_to_star(spark, data_dir, out_dir: str | None = None, delivery:
     return loading.append_batch(award_lines(spark, data_dir, delivery), store).awards
 
 
+def replace_ceremonies(spark, data_dir, out_dir: str | None = None, delivery: str = "parquet", years=None):
+    """Write the stored star with the delivered ceremonies replaced as a new star; returns every award that changed."""
+    store = StarStore(spark, out_dir or work_dir(spark, "replaced-star"))
+    valid = lines.valid_award_rows(award_lines(spark, data_dir, delivery))
+    return replacing.replace_ceremonies(valid, stored_star(spark, data_dir), store, years)
+
+
+def match_new_names(spark, data_dir, delivery: str = "parquet", max_edits: int = 2):
+    """Delivered names that are not stored, with the stored people whose names they probably misspell."""
+    return matching.match_new_names(award_lines(spark, data_dir, delivery), stored_star(spark, data_dir)["winner"], max_edits)
+
+
+def update_reports_on_append(spark, data_dir, out_dir: str | None = None, delivery: str = "parquet"):
+    """Append the delivered lines to the stored star and update its kept reports; returns every report row that changed."""
+    out_dir = out_dir or work_dir(spark, "kept-reports")
+    stored = stored_star(spark, data_dir)
+    store = StarStore(spark, os.path.join(out_dir, "star"), base=stored)
+    reports = kept_reports.KeptReports(spark, os.path.join(out_dir, "reports"))
+    reports.update(stored)
+    loading.append_batch(award_lines(spark, data_dir, delivery), store)
+    return reports.update(store.read())
+
+
 def load_batch_strict(spark, data_dir, out_dir: str | None = None, delivery: str = "parquet"):
     """All-or-nothing load of the delivered lines; returns every (src_row, rule) broken."""
     store = StarStore(spark, out_dir or work_dir(spark, "strict"), base=stored_star(spark, data_dir))

@@ -249,6 +249,12 @@ def age_by_category(star: Star) -> DataFrame:
     return stats.select("category", "mean_age", "min_age", "max_age").orderBy("mean_age", "category")
 
 
+def age_totals_by_category(star: Star) -> DataFrame:
+    """Per category name, what a mean age is made of: ``known`` ages, their sum ``total_age``, and the extremes."""
+    stats = _age_stats(_grouped_ages(star, {"category": ["category"]}, ["category"]), ["category"])
+    return stats.select("category", "known", F.col("_sum").alias("total_age"), "min_age", "max_age")
+
+
 AGE_BY_CATEGORY_SQL = """
 SELECT category,
        CAST(sign(s) * ((20 * abs(s) + n) // (2 * n)) AS DOUBLE) / 10 AS mean_age,
