@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from starlens.llm.byte_gru import Network, label_texts, train
 
 UNDETERMINED = "und"
-#: Documents per language, and characters of each, that the network is trained on. They are chosen by a
-#: hash of their ids, so they are the same in every run.
+#: Documents per language, and characters of each, that the network is trained on. A hash of the id chooses
+#: the documents and where in the whole text the passage starts, so they are the same in every run.
 SAMPLE_DOCS = 400
 SAMPLE_CHARS = 2000
 #: Bytes that a task labels at a time.
@@ -33,8 +33,11 @@ def train_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) ->
     langs = sorted(counts)
     share = F.create_map(*[F.lit(v) for k in langs for v in (k, min(1.0, sample_docs / counts[k]))])
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    starts = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("passage")), starts).cast("int") + 1
     rows = (usable.where(place < share[F.col("lang")])
-            .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "doc_id").orderBy("doc_id", "text").collect())
+            .select("lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text"), "doc_id")
+            .orderBy("doc_id", "text").collect())
     return langs, train([r.text.encode() for r in rows], [langs.index(r.lang) for r in rows], len(langs))
 
 
