@@ -2,7 +2,7 @@
 
 The star identifies people by exact name, so a misspelt name starts a second career. Comparing every new name with
 every stored one would grow with the product of both. Instead each stored name is cut into ``max_edits + 1`` pieces.
-So many edits at most leave one piece whole, moved by that many places at most, so a new name only meets the stored
+So many edits at most leave one piece whole, and not moved far, so a new name only meets the stored
 ones that share its birth date and such a piece. No match is lost, and every pair met is then compared in full.
 """
 
@@ -16,38 +16,43 @@ from starlens.operators.joins import insert_if_absent
 from starlens.plans.lines import valid_award_rows
 from starlens.session import pin
 
-PIECE_KEY = ["birth_date", "length", "place", "piece"]
+PIECE_KEY = ["birth_date", "piece"]
 
 
-def _start(length: Column, place: Column, pieces: int) -> Column:
+def _start(length: Column, place: Column | int, pieces: int) -> Column:
     return F.floor(length * place / F.lit(pieces)).cast("int")
 
 
-def _piece(text: Column, length: Column, place: Column, start: Column, pieces: int) -> Column:
-    """The text at ``start`` that is as long as piece ``place`` of a name of ``length`` code points."""
+def _piece(text: Column, length: Column, place: int, start: Column, pieces: int) -> Column:
+    """A hash of the text at ``start`` that is as long as piece ``place`` of a name of ``length`` code points."""
     size = _start(length, place + 1, pieces) - _start(length, place, pieces)
-    return F.struct(length.alias("length"), place.alias("place"), F.substring(text, start + 1, size).alias("piece"))
+    return F.struct(F.xxhash64(length, F.lit(place), F.substring(text, start + 1, size)).alias("piece"))
 
 
 def name_pieces(text: Column, max_edits: int) -> Column:
     """The ``max_edits + 1`` pieces of a stored name."""
     length, pieces = F.length(text), max_edits + 1
-    return F.transform(F.sequence(F.lit(0), F.lit(max_edits)),
-                       lambda place: _piece(text, length, place, _start(length, place, pieces), pieces))
+    return F.array(*[_piece(text, length, place, _start(length, place, pieces), pieces) for place in range(pieces)])
 
 
 def possible_pieces(text: Column, max_edits: int) -> Column:
-    """Every piece that a stored name within ``max_edits`` of ``text`` can share with it."""
-    edits, pieces = F.lit(max_edits), max_edits + 1
+    """Pieces of which a stored name within ``max_edits`` of ``text`` shares at least one.
 
-    def of_place(length: Column, place: Column) -> Column:
-        start = _start(length, place, pieces)
-        return F.transform(F.sequence(F.greatest(start - edits, F.lit(0)), start + edits),
-                           lambda at: _piece(text, length, place, at, pieces))
+    Some whole piece has at most as many edits before it as there are pieces before it, and at most as many after it
+    as there are pieces after it. Both bound how far it has moved, from the start and from the end of the name.
+    """
+    pieces = max_edits + 1
+
+    def of_place(length: Column, place: int) -> Column:
+        start, longer, after = _start(length, place, pieces), F.length(text) - length, max_edits - place
+        low = F.greatest(start - place, start + longer - after, F.lit(0))
+        high = F.least(start + place, start + longer + after)
+        starts = F.when(low <= high, F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: _piece(text, length, place, at, pieces))
 
-    lengths = F.sequence(F.greatest(F.length(text) - edits, F.lit(0)), F.length(text) + edits)
-    return F.array_distinct(F.flatten(F.transform(lengths, lambda length: F.flatten(
-        F.transform(F.sequence(F.lit(0), edits), lambda place: of_place(length, place))))))
+    lengths = F.sequence(F.greatest(F.length(text) - max_edits, F.lit(0)), F.length(text) + max_edits)
+    return F.array_distinct(F.flatten(F.transform(lengths, lambda length: F.concat(
+        *[of_place(length, place) for place in range(pieces)]))))
 
 
 def match_new_names(lines: DataFrame, winners: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -62,5 +67,6 @@ def match_new_names(lines: DataFrame, winners: DataFrame, max_edits: int = 2) ->
         "winner_id", F.col("name").alias("stored_name"), "birth_date", name_normal_form("name").alias("stored_form"))
     searched = new.select("*", F.inline(possible_pieces(F.col("form"), max_edits)))
     offered = stored.select("*", F.inline(name_pieces(F.col("stored_form"), max_edits)))
-    met = searched.join(offered, PIECE_KEY).withColumn("edits", F.levenshtein("form", "stored_form", max_edits))
+    # Both sides hold several rows a name, which size estimates miss, so neither may be broadcast.
+    met = searched.join(offered.hint("merge"), PIECE_KEY).withColumn("edits", F.levenshtein("form", "stored_form", max_edits))
     return met.where("edits >= 0").select("name", "winner_id", "stored_name", "edits", "lines").distinct()

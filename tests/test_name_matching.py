@@ -58,3 +58,10 @@ def test_every_edit_within_the_bound_is_found(spark, small_dir):
     for most in (0, 1, 2, 3):
         got = sorted(map(tuple, matching.match_new_names(delivered, winners, most).collect()))
         assert got == expected(valid, winners.collect(), most) and (got or not most)
+
+
+def test_stored_names_are_not_broadcast(spark, small_dir):
+    """A stored name has several pieces, so a table that seems small enough can fill the driver's memory."""
+    found = jobs.match_new_names(spark, small_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [birth_date" in plan
