@@ -3,11 +3,10 @@
 Two nodes are linked when they belong to the same group (for winners: the
 same film in the same ceremony). Linking every pair inside a group would be
 quadratic in the group size, so the graph is kept bipartite instead: nodes
-and groups, one edge per membership. Labels then propagate as minima,
-node -> group -> node, with a pointer-jumping step (a node adopts its label's
-label) that shortens long chains. Labels are pinned with a reliable checkpoint
-each round so lineage stays short, and the loop ends when no label changes
-(labels only decrease, so an unchanged sum of labels means none changed).
+and groups, one edge per membership. Each round finds the lowest node of every
+group, lets each node follow the lowest one it meets to the end of the chain, and
+then writes that node in its place. Groups that hold a single node after that are
+done and leave, so later rounds only work on what is not yet joined.
 
 One component may hold nearly all nodes. So each distinct label is looked up
 once, and only then joined back to the nodes. Both sides of that join are pinned
@@ -30,14 +29,15 @@ def connected_components(memberships: DataFrame, node: str, group: Sequence[str]
     group = list(group)
     m = pin(memberships.select(node, *group).where(F.col(node).isNotNull()).dropDuplicates([node, *group]))
     labels = pin(m.select(node).distinct().withColumn("_label", F.col(node)))
-    total = _label_sum(labels)
     while True:
-        labels = _jump(pin(_propagate(m, labels, node, group)), node)
-        # A label can only go down, so an unchanged sum means no label changed.
-        new_total = _label_sum(labels)
-        if new_total == total:
+        lowest = m.groupBy(*group).agg(F.min(node).alias("_low"), F.max(node).alias("_high")).where("_low < _high").drop("_high")
+        m = pin(m.join(lowest, group))
+        if m.isEmpty():
             break
-        total = new_total
+        moved = _followed(pin(m.groupBy(node).agg(F.min("_low").alias("_label")).where(F.col("_label") < F.col(node))), node)
+        moved = moved.select(F.col(node).alias("_from"), F.col("_label").alias("_to"))
+        m = m.join(moved, F.col(node) == F.col("_from"), "left").select(F.coalesce("_to", node).alias(node), *group).distinct()
+        labels = pin(labels.join(moved, F.col("_label") == F.col("_from"), "left").select(node, F.coalesce("_to", "_label").alias("_label")))
     out = labels.withColumnRenamed("_label", component)
     if size:
         sizes = pin(out.groupBy(component).agg(F.count("*").alias(size)))
@@ -45,21 +45,11 @@ def connected_components(memberships: DataFrame, node: str, group: Sequence[str]
     return out.select(node, component)
 
 
-def _propagate(m: DataFrame, labels: DataFrame, node: str, group: list[str]) -> DataFrame:
-    """One step: node -> group minimum -> node minimum."""
-    g_label = m.join(labels, node).groupBy(*group).agg(F.min("_label").alias("_g"))
-    reached = m.join(g_label, group).groupBy(node).agg(F.min("_g").alias("_r"))
-    return labels.join(reached, node, "left").select(node, F.least("_label", "_r").alias("_label"))
-
-
-def _jump(labels: DataFrame, node: str) -> DataFrame:
-    """Every node takes the label of the node that its label names, where that is lower."""
-    parents = labels.select(F.col(node).alias("_p"), F.col("_label").alias("_next")).where("_next < _p")
-    moved = pin(labels.select("_label").distinct().join(parents, F.col("_label") == F.col("_p")).select("_label", "_next"))
-    if moved.isEmpty():
-        return labels
-    return pin(labels.join(moved, "_label", "left").select(node, F.coalesce("_next", "_label").alias("_label")))
-
-
-def _label_sum(labels: DataFrame):
-    return labels.agg(F.sum(F.col("_label").cast("decimal(38,0)"))).first()[0]
+def _followed(labels: DataFrame, node: str) -> DataFrame:
+    """Labels followed to the last node of their chain; each round doubles the way that is covered."""
+    while True:
+        parents = labels.select(F.col(node).alias("_p"), F.col("_label").alias("_next"))
+        moved = pin(labels.select("_label").distinct().join(parents, F.col("_label") == F.col("_p")).select("_label", "_next"))
+        if moved.isEmpty():
+            return labels
+        labels = pin(labels.join(moved, "_label", "left").select(node, F.coalesce("_next", "_label").alias("_label")))

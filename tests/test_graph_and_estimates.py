@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from starlens.operators import graph
 from starlens.operators.graph import connected_components
 from starlens.plans import awards, lines
 from starlens.jobs import award_lines, stored_star
@@ -128,3 +129,20 @@ def test_spelling_variants_brute_force(spark):
             groups.setdefault(nf(n), []).append(n)
     expected = {k: (sorted(set(v)), len(v)) for k, v in groups.items() if len(set(v)) >= 2}
     assert got == expected
+
+
+def test_joined_groups_leave_the_search(spark, monkeypatch):
+    """Ten nodes in one group are joined at once, so that only the far pair is left for later rounds."""
+    left, pin = [], graph.pin
+
+    def counted(df):
+        held = pin(df)
+        if "_low" in held.columns:
+            left.append(held.count())
+        return held
+
+    monkeypatch.setattr(graph, "pin", counted)
+    pairs = [(i, 0) for i in range(10)] + [(5, 1), (20, 1), (20, 2), (15, 2)]
+    found = graph.connected_components(spark.createDataFrame(pairs, "node long, grp long"), "node", ["grp"])
+    assert {r.node: (r.component, r.size) for r in found.collect()} == {n: (0, 12) for n in [*range(10), 15, 20]}
+    assert left[0] == 14 and left[-1] == 0 and all(n <= 4 for n in left[1:])
