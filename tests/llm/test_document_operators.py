@@ -1,5 +1,6 @@
 """Document operators against brute force and the tokenizer libraries. All texts are made up for the tests."""
 
+import os
 import hashlib
 import math
 import random
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starlens.session import checkpoint_dir
 from starlens.llm import (byte_pairs, language, licences, near_duplicates, packing, pieces, prob_minhash, quality,
                           repeated_text, spot_signatures, token_counts, url_filters)
 
@@ -310,3 +312,13 @@ def test_repeats_across_slices_of_a_long_text(spark):
     found = repeated_text.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_removed, r.n_spans, r.kept_text) for r in found} == {
         1: (1900, 2, text[:edge] + text[edge + 1000:-900]), 2: (1000, 1, "BEFOREAFTER"), 3: (900, 1, "")}
+
+
+def test_tables_of_all_blocks_do_not_outlive_their_pass(spark):
+    text = "".join(chr(97 + i * i % 23) for i in range(900))
+    rows = spark.createDataFrame([(1, text), (2, "x" + text)], "doc_id long, text string")
+    found = repeated_text.remove_repeats(rows, 100)
+    folder = checkpoint_dir(spark).removeprefix("file:")
+    left = {name.rsplit("-", 1)[0] for name in os.listdir(folder)}
+    assert not left & {"windows", "digits", "shared-digits", "wholes"}
+    assert {r.doc_id for r in found.collect()} == {1, 2}
