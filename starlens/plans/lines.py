@@ -349,11 +349,15 @@ WHERE r.birth_date IS NOT NULL AND c.birth_date IS NULL
 
 
 def conflicting_person_records(lines: DataFrame) -> DataFrame:
-    """Names whose lines disagree on birth year or birthplace, with the line a load keeps."""
+    """Names whose lines disagree on birth year or birthplace, with the line a load keeps.
+
+    Equal records of a person are counted first, so that distinct values are only sought among those few.
+    """
     clean = clean_award_rows(lines).where(F.col("name").isNotNull())
-    g = clean.groupBy("name").agg(
-        F.count("*").alias("lines"), F.count_distinct("birth_year").alias("birth_years"),
-        F.count_distinct("birthplace").alias("birthplaces"), F.min("src_row").alias("kept_src_row"))
+    records = clean.groupBy("name", "birth_year", "birthplace").agg(F.count("*").alias("_lines"), F.min("src_row").alias("_first"))
+    g = records.groupBy("name").agg(
+        F.sum("_lines").alias("lines"), F.count_distinct("birth_year").alias("birth_years"),
+        F.count_distinct("birthplace").alias("birthplaces"), F.min("_first").alias("kept_src_row"))
     return g.where((F.col("birth_years") > 1) | (F.col("birthplaces") > 1))
 
 

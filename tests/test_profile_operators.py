@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from starlens import jobs
 from starlens.functions.columns import MISSING_TOKENS
 from starlens.operators import profile
 from starlens.plans import lines as award_lines_plan
@@ -69,3 +70,9 @@ def test_first_seen_and_shape(frames):
     expected = [(None if pd.isna(v) else v, i + 1) for i, v in enumerate(pd.unique(pdf["sexual_orientation"]))]
     assert got == expected
     assert [tuple(r) for r in profile.table_shape(read, COLUMNS).collect()] == [(16, 10)]
+
+
+def test_equal_person_records_are_counted_before_distinct_values(spark, small_dir):
+    """Seeking distinct values triples its rows, so that has to come after the first count."""
+    plan = jobs.conflicting_person_records(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" in plan.split("Expand", 1)[1]
