@@ -98,3 +98,11 @@ def test_age_trend_skips_categories_of_one_year_and_equal_ages_have_no_fit(spark
 def test_year_with_a_line_break_is_not_a_year(spark):
     texts = spark.createDataFrame([("1950\n",), ("1950",), ("1950.0\n",)], "t string")
     assert [r[0] for r in texts.select(int_from_text("t")).collect()] == [None, 1950, None]
+
+
+def test_keys_of_a_large_table_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+    star = read_star_files(spark, small_dir)
+    assert checks._tasks([star])["award"] == 1
+    monkeypatch.setattr(checks, "TASK_ROWS", 100)
+    assert checks._tasks([star])["award"] == 1 + star["award"].count() // 100
+    assert checks.star_constraint_violations(star).count() == 0
