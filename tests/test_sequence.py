@@ -58,3 +58,9 @@ def test_exclusive_running_max(spark):
     for t in {t for t, _ in data}:
         earlier = [y for tt, y in data if tt < t]
         assert got[t] == (max(earlier) if earlier else None)
+
+
+def test_dense_number_shuffles_the_rows_once(spark):
+    numbered = dense_number(spark.range(100).withColumnRenamed("id", "k"), ["k"], "n", partitions=5)
+    assert "Exchange" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert [r.n for r in numbered.orderBy("k").collect()] == list(range(1, 101))
