@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from starlens.jobs import award_lines
 from starlens.sources.award_csv import DeliveryRejected, read_award_csv, write_award_csv
 from starlens.sources.award_lines import DATA_COLUMNS
 
@@ -70,3 +71,11 @@ def test_wrong_files_stop_the_load(spark, text):
     good = HEADER + "Ann,1900,,,White,,,1950,Best Actor,Film\n"
     with pytest.raises(DeliveryRejected):
         read_award_csv(spark, _delivery(a=good, b=text))
+
+
+def test_records_are_numbered_where_they_are_read(spark, tmp_path):
+    write_award_csv(award_lines(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).repartition(3), str(tmp_path / "csv"))
+    read = read_award_csv(spark, str(tmp_path / "csv"))
+    assert "partitioning(" not in read._jdf.queryExecution().executedPlan().toString()
+    numbers = [r.src_row for r in read.orderBy("src_row").collect()]
+    assert numbers == list(range(1, len(numbers) + 1))
