@@ -1,8 +1,10 @@
 """Laws of the loads: dense ids, rerun gives the same tables, restart after a stop, all-or-nothing."""
 
+import re
 import tempfile
 
 from starlens.jobs import award_lines, stored_star
+from starlens.operators.rules import first_per_key
 from starlens.plans import loading
 from starlens.sources.star_tables import StarStore
 
@@ -73,3 +75,29 @@ def test_stopped_rebuild_still_shows_the_old_star(spark):
     assert table_rows(store.read(), "film") == [(1, "Old"), (2, "Older still")]
     store.write_load(0, film(1, "New"), replace_all=True)
     assert table_rows(store.read(), "film") == [(1, "New")] and store.committed_loads() == [0]
+
+
+def test_awards_are_held_by_any_id_of_a_name_and_by_no_orphan(spark):
+    frame = spark.createDataFrame
+    stored = {
+        "edition": frame([(1, 1950)], "edition_id long, year int"),
+        "category": frame([(1, "Best Actor")], "category_id long, category string"),
+        "film": frame([(1, "Old")], "film_id long, title string"),
+        # one name under two ids; the award of id 3 has no winner
+        "winner": frame([(1, "Ann"), (2, "Ann")], "winner_id long, name string"),
+        "award": frame([(1, 2, 1, 1, 1), (2, 3, 1, 1, 1)],
+                       "award_id long, winner_id long, film_id long, category_id long, edition_id long")}
+    line = "src_row long, name string, birth_year int, birth_date date, birthplace string, race_ethnicity string, " \
+           "religion string, sexual_orientation string, year_edition int, category string, movie string"
+    valid = frame([(n, name, None, None, None, "White", None, None, 1950, "Best Actor", "Old")
+                   for n, name in enumerate(("Ann", "New"))], line)
+    planned = loading.plan_append_valid(valid, stored)
+    assert table_rows(planned, "award") == [(3, 1, 3, 1, 1, 1)]
+
+
+def test_first_line_of_a_key_carries_the_key_once(spark):
+    lines = spark.createDataFrame([(2, "Ann", "b"), (1, "Ann", None), (3, None, "c")], "src_row long, name string, movie string")
+    firsts = first_per_key(lines, ["name"])
+    assert {tuple(r) for r in firsts.collect()} == {(1, "Ann", None), (3, None, "c")}
+    carried = re.search(r"min_by\(struct\(([^)]*)\)", firsts._jdf.queryExecution().optimizedPlan().toString())[1]
+    assert "movie" in carried and "name" not in carried
