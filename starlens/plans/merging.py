@@ -11,6 +11,8 @@ is lost: an id without a new one keeps its own.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from starlens.functions.columns import name_normal_form
 from starlens.operators.joins import star_join
 from starlens.plans.loading import LoadRejected, Star, pin_planned
 from starlens.plans.checks import star_constraint_violations
-from starlens.session import pin
+from starlens.session import pin, run_together
 from starlens.sources.star_tables import DIMENSION_KEYS, StarStore
 
 #: Dimensions whose rows are merged; an edition's year has one spelling.
@@ -40,6 +42,10 @@ def merged_rows(dimension: DataFrame, awards: DataFrame, id_column: str, text: s
     return variants.select("_form", F.col(id_column).alias("old_id")).join(groups, "_form").drop("_form")
 
 
+def _pinned_rows(dimension: DataFrame, awards: DataFrame, id_column: str, text: str) -> DataFrame:
+    return pin(merged_rows(dimension, awards, id_column, text))
+
+
 def usual_spellings(winners: DataFrame) -> DataFrame:
     """(ethnicity, spelling): the variant of each ethnicity that most winners hold, by code point among equals."""
     counts = winners.groupBy("ethnicity").agg(F.count("*").alias("_n")).withColumn("_form", name_normal_form("ethnicity"))
@@ -53,9 +59,11 @@ def plan_merge(star: Star) -> Star:
     Of awards that then share winner, category and edition, the lowest id stays. A star without variants is unchanged.
     """
     merged, award = dict(star), star["award"]
-    for table in MERGED_DIMENSIONS:
+    # No dimension needs what another one merges, so their variants are sought at the same time.
+    found = run_together(award.sparkSession, *[
+        partial(_pinned_rows, star[table], award, *DIMENSION_KEYS[table]) for table in MERGED_DIMENSIONS])
+    for table, rows in zip(MERGED_DIMENSIONS, found, strict=True):
         id_column, text = DIMENSION_KEYS[table]
-        rows = pin(merged_rows(star[table], star["award"], id_column, text))
         kept = star[table].join(rows.where("old_id <> new_id").select(F.col("old_id").alias(id_column)), id_column, "left_anti")
         spelled = rows.where("old_id = new_id").select(F.col("old_id").alias(id_column), "spelling")
         merged[table] = kept.join(spelled, id_column, "left").withColumn(text, F.coalesce("spelling", text)).select(

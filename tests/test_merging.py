@@ -1,5 +1,6 @@
 """Merging spelling variants, against plain Python on the tables of the same star."""
 
+import threading
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -49,3 +50,15 @@ def test_variants_become_one_row(spark, small_dir, odd_dir):
         twice = store.read()
         for table in once:
             assert sorted(map(str, once[table].collect())) == sorted(map(str, twice[table].collect()))
+
+
+def test_variants_of_all_dimensions_are_sought_at_the_same_time(spark, small_dir, monkeypatch):
+    all_seeking, seek = threading.Barrier(len(merging.MERGED_DIMENSIONS)), merging.merged_rows
+
+    def seek_with_the_others(*args):
+        all_seeking.wait(timeout=60)
+        return seek(*args)
+
+    monkeypatch.setattr(merging, "merged_rows", seek_with_the_others)
+    star = jobs.stored_star(spark, small_dir)
+    assert 0 < merging.plan_merge(star)["award"].count() <= star["award"].count()
